@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from newssignal.functions.numeric import pearson
 from newssignal.operators import articles as A
+from newssignal.plans import reference_sql as RS
 from newssignal.operators.evaluate import CONFUSION_COLUMNS, confusion_counts, wilson_interval
 from newssignal.operators.outlets import (
     daily_outlet_sentiment, hourly_outlet_sentiment, outlet_activity, restrict_to, top_outlets,
@@ -194,3 +195,80 @@ def run_accuracy_confidence_interval(spark: SparkSession, tables_dir: str, k: in
 def run_outlet_return_correlation(spark: SparkSession, tables_dir: str, min_days: int = 30) -> DataFrame:
     t = Tables(spark, tables_dir)
     return outlet_return_correlation(daily_outlet_sentiment(t.articles, t.lexicon), t.bars_daily, min_days)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+
+_TOP_DAILY = RS.top_cte("top", "buckets")
+_PANEL_CTE = """
+panel AS (
+  SELECT pf.symbol, b.date, b.domain, b.count, b.daily_sentiment,
+         CASE WHEN b.daily_sentiment > 0 THEN 'green' ELSE 'red' END AS sentiment_color,
+         pf.close, pf.volume, pf.lead_price, pf.up_down, pf.lead_up_down, pf.day_color
+  FROM buckets b JOIN top USING (domain) JOIN pf ON pf.price_date = b.date)
+"""
+_PANEL_CTES = [*RS.SCORED_CTES, RS.DAILY_BUCKETS_CTE, _TOP_DAILY, *RS.PRICE_FEATURES_CTES, _PANEL_CTE]
+
+TITLE_DEDUP_SQL = RS.with_ctes(RS.VALID_CTE, RS.ENGLISH_CTE, RS.PREPARED_CTE, "SELECT * FROM prepared")
+
+HEADLINE_BASE_SENTIMENT_SQL = RS.with_ctes(
+    *RS.score_ctes("articles"), "SELECT title, CAST(sentiment AS DOUBLE) AS sentiment FROM scores"
+)
+
+DAILY_OUTLET_SENTIMENT_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, RS.DAILY_BUCKETS_CTE,
+    "SELECT date, domain, count, CAST(daily_sentiment AS DOUBLE) AS daily_sentiment FROM buckets",
+)
+
+HOURLY_OUTLET_SENTIMENT_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, RS.HOURLY_BUCKETS_CTE,
+    "SELECT date, domain, count, CAST(daily_sentiment AS DOUBLE) AS daily_sentiment FROM hbuckets",
+)
+
+OUTLET_ACTIVITY_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, RS.DAILY_BUCKETS_CTE,
+    "SELECT domain, CAST(year(max(date)) AS INTEGER) AS max_year, count(*) AS count FROM buckets GROUP BY domain",
+)
+
+TOP_OUTLETS_SQL = RS.with_ctes(*RS.SCORED_CTES, RS.DAILY_BUCKETS_CTE, _TOP_DAILY, "SELECT * FROM top")
+
+DAILY_OUTLET_SCORECARD_SQL = RS.with_ctes(
+    *_PANEL_CTES, RS.confusion_select("symbol, domain", "daily_sentiment > 0", "lead_up_down", "panel")
+)
+
+DAILY_OUTLET_PANEL_SQL = RS.with_ctes(
+    *_PANEL_CTES,
+    "SELECT symbol, date, domain, count, CAST(daily_sentiment AS DOUBLE) AS daily_sentiment, sentiment_color, "
+    "close, volume, lead_price, up_down, lead_up_down, day_color FROM panel",
+)
+
+OUTLET_ACCURACY_BY_YEAR_SQL = RS.with_ctes(
+    *_PANEL_CTES, "yearly AS (SELECT *, CAST(year(date) AS INTEGER) AS year FROM panel)",
+    RS.confusion_select("symbol, domain, year", "daily_sentiment > 0", "lead_up_down", "yearly"),
+)
+
+SENTIMENT_THRESHOLD_SWEEP_SQL = RS.with_ctes(
+    *_PANEL_CTES,
+    "grid AS (SELECT CAST(unnest(range(-5, 6)) AS DECIMAL(3,1)) / 10 AS threshold)",
+    "swept AS (SELECT panel.*, grid.threshold FROM panel, grid)",
+    "card AS (" + RS.confusion_select("symbol, domain, threshold", "daily_sentiment > threshold",
+                                       "lead_up_down", "swept") + ")",
+    "SELECT symbol, domain, CAST(threshold AS DOUBLE) AS threshold, tn, fp, fn, tp, accuracy FROM card",
+)
+
+ACCURACY_CONFIDENCE_INTERVAL_SQL = RS.with_ctes(
+    *_PANEL_CTES,
+    "card AS (" + RS.confusion_select("symbol, domain", "daily_sentiment > 0", "lead_up_down", "panel") + ")",
+    "base AS (SELECT symbol, domain, tn, fp, fn, tp, tn + fp + fn + tp AS n, (tn + tp) / (tn + fp + fn + tp) AS p FROM card)",
+    """SELECT symbol, domain, n, p AS accuracy,
+       (p + 1.96 * 1.96 / (2 * n)) / (1 + 1.96 * 1.96 / n)
+         - 1.96 * sqrt(p * (1 - p) / n + 1.96 * 1.96 / (4 * n * n)) / (1 + 1.96 * 1.96 / n) AS low,
+       (p + 1.96 * 1.96 / (2 * n)) / (1 + 1.96 * 1.96 / n)
+         + 1.96 * sqrt(p * (1 - p) / n + 1.96 * 1.96 / (4 * n * n)) / (1 + 1.96 * 1.96 / n) AS high,
+       greatest(fn + tp, tn + fp) / n AS base_rate,
+       (p + 1.96 * 1.96 / (2 * n)) / (1 + 1.96 * 1.96 / n)
+         - 1.96 * sqrt(p * (1 - p) / n + 1.96 * 1.96 / (4 * n * n)) / (1 + 1.96 * 1.96 / n)
+         > greatest(fn + tp, tn + fp) / n AS beats_baseline
+FROM base""",
+)

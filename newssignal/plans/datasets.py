@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from newssignal.functions.text import DEFAULT_KEYWORDS
 from newssignal.functions.times import check_unit, unit_interval
 from newssignal.operators import articles as A
+from newssignal.plans import reference_sql as RS
 from newssignal.session import fresh_folder
 from newssignal.sources import responses as R
 from newssignal.sources import writers
@@ -213,3 +214,81 @@ def run_article_validation(spark: SparkSession, tables_dir: str, out_dir: str |
 def problem_counts(validated: DataFrame) -> DataFrame:
     """Rows per problem (null problem = usable rows)."""
     return validated.groupBy("problem").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+
+_ARTICLE_COLS = ", ".join(ARTICLE_COLUMNS)
+
+
+def _keyword_sql(column: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> str:
+    alternation = "|".join(k.lower() for k in keywords)
+    return (f"coalesce(regexp_matches(lower({column}), "
+            f"'(^|[^\\pL\\p{{Nd}}_])(?:{alternation})([^\\pL\\p{{Nd}}_]|$)'), false)")
+
+
+ARTICLE_VALIDATION_SQL = RS.with_ctes(
+    RS.VALID_CTE,
+    f"""SELECT {_ARTICLE_COLS}, seen_ts,
+       CASE WHEN seen_ts IS NULL THEN 'bad_seendate'
+            WHEN title IS NULL OR title = '' THEN 'missing_title'
+            WHEN language IS NULL THEN 'missing_language' END AS problem
+FROM valid""",
+)
+
+LANGUAGE_FILTER_SQL = f"SELECT {_ARTICLE_COLS} FROM articles WHERE language = 'English'\n"
+
+THEME_FILTER_SQL = f"SELECT {_ARTICLE_COLS} FROM articles WHERE theme IN ('ECON_STOCKMARKET')\n"
+
+KEYWORD_FILTER_SQL = f"SELECT {_ARTICLE_COLS} FROM articles WHERE {_keyword_sql('title')}\n"
+
+TIME_RANGE_FILTER_SQL = RS.with_ctes(
+    RS.VALID_CTE,
+    f"SELECT {_ARTICLE_COLS}, seen_ts FROM valid "
+    "WHERE seen_ts >= TIMESTAMP '2024-07-01' - INTERVAL 200 DAY AND seen_ts < TIMESTAMP '2024-07-01'",
+)
+
+SLICE_TAGGING_SQL = RS.with_ctes(
+    RS.VALID_CTE,
+    """SELECT url, domain, seen_ts, date_trunc('day', seen_ts) AS slice_start,
+       date_trunc('day', seen_ts) + INTERVAL 1 DAY AS slice_end,
+       strftime(date_trunc('day', seen_ts), '%Y%m%d%H%M%S') AS start_text,
+       strftime(date_trunc('day', seen_ts) + INTERVAL 1 DAY, '%Y%m%d%H%M%S') AS end_text
+FROM valid WHERE seen_ts IS NOT NULL""",
+)
+
+SLICE_CAP_SQL = RS.with_ctes(
+    RS.VALID_CTE,
+    f"""SELECT {_ARTICLE_COLS}, seen_ts, slice_start FROM (
+  SELECT *, date_trunc('day', seen_ts) AS slice_start,
+         row_number() OVER (PARTITION BY date_trunc('day', seen_ts) ORDER BY seen_ts DESC, url) AS rn
+  FROM valid WHERE seen_ts IS NOT NULL) WHERE rn <= 250""",
+)
+
+
+def _dataset_sql(unit: str, n: int, cap: int = 250) -> str:
+    return RS.with_ctes(
+        RS.VALID_CTE,
+        f"""matched AS (
+  SELECT *, date_trunc('{unit}', seen_ts) AS slice_start FROM valid
+  WHERE seen_ts >= TIMESTAMP '2024-07-01' - INTERVAL {n} {unit.upper()} AND seen_ts < TIMESTAMP '2024-07-01'
+    AND {_keyword_sql('title')} AND theme = 'ECON_STOCKMARKET')""",
+        f"""capped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY slice_start ORDER BY seen_ts DESC, url) AS rn FROM matched)
+  WHERE rn <= {cap})""",
+        """english AS (SELECT * FROM capped WHERE language = 'English')""",
+        f"""SELECT {_ARTICLE_COLS}, seen_ts, slice_start FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY title ORDER BY seen_ts, domain, url, url_mobile NULLS FIRST, seendate NULLS FIRST,
+      socialimage NULLS FIRST, language NULLS FIRST, sourcecountry NULLS FIRST, theme NULLS FIRST,
+      fetched_at NULLS FIRST) AS rn
+  FROM english) WHERE rn = 1""",
+    )
+
+
+DAILY_ARTICLE_DATASET_SQL = _dataset_sql("day", 200)
+HOURLY_ARTICLE_DATASET_SQL = _dataset_sql("hour", 24)
+
+ARTICLES_CSV_ROUNDTRIP_SQL = f"SELECT {_ARTICLE_COLS} FROM articles\n"

@@ -22,6 +22,7 @@ from newssignal.operators.outlets import (
 )
 from newssignal.operators.prices import hourly_bar_dedup, price_features
 from newssignal.operators.sentiment import sum_scores
+from newssignal.plans import reference_sql as RS
 from newssignal.sources.tables import ARTICLE_COLUMNS, Tables
 
 
@@ -395,3 +396,131 @@ def run_approx_sentiment_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def run_stratified_article_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     return stratified_sample(A.prepared_articles(Tables(spark, tables_dir).articles), fraction, seed)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+
+MARKET_SENTIMENT_INDEX_SQL = RS.with_ctes(
+    *RS.SCORED_CTES,
+    """SELECT CAST(seen_ts AS DATE) AS date, count(*) AS articles, count(DISTINCT domain) AS outlets,
+       CAST(coalesce(sum(sentiment), 0) AS DOUBLE) AS total,
+       CASE WHEN count(sentiment) > 0 THEN CAST(coalesce(sum(sentiment), 0) AS DOUBLE) / count(sentiment) END AS mean,
+       CASE WHEN count(sentiment) > 0 THEN count(*) FILTER (WHERE sentiment > 0) / count(sentiment) END AS positive_share
+FROM scored GROUP BY 1""",
+)
+
+SENTIMENT_BY_COUNTRY_SQL = RS.with_ctes(
+    *RS.SCORED_CTES,
+    "SELECT CAST(seen_ts AS DATE) AS date, sourcecountry, count(*) AS articles, "
+    "CAST(coalesce(sum(sentiment), 0) AS DOUBLE) AS total FROM scored GROUP BY 1, 2",
+)
+
+OUTLET_MONTHLY_TONE_SQL = RS.with_ctes(
+    *RS.SCORED_CTES,
+    """monthly AS (
+  SELECT domain, CAST(date_trunc('month', seen_ts) AS DATE) AS month, count(*) AS articles,
+         avg(CAST(sentiment AS DOUBLE)) AS mean_tone
+  FROM scored GROUP BY 1, 2)""",
+    "SELECT *, mean_tone - lag(mean_tone) OVER (PARTITION BY domain ORDER BY month) AS change FROM monthly",
+)
+
+
+KEYWORD_DAILY_COUNTS_SQL = RS.with_ctes(
+    RS.VALID_CTE, RS.ENGLISH_CTE, RS.PREPARED_CTE,
+    "kw AS (SELECT unnest([" + ", ".join("'" + k.replace("'", "''") + "'" for k in DEFAULT_KEYWORDS) + "]) AS keyword)",
+    """hits AS (
+  SELECT CAST(seen_ts AS DATE) AS date, keyword, domain FROM prepared, kw
+  WHERE regexp_matches(lower(title),
+        '(^|[^\\pL\\p{Nd}_])' || regexp_escape(lower(keyword)) || '([^\\pL\\p{Nd}_]|$)'))""",
+    "SELECT date, keyword, count(*) AS articles, count(DISTINCT domain) AS outlets FROM hits GROUP BY 1, 2",
+)
+
+HOURLY_NEWS_PROFILE_SQL = RS.with_ctes(
+    RS.VALID_CTE, RS.ENGLISH_CTE, RS.PREPARED_CTE,
+    "per AS (SELECT domain, CAST(hour(seen_ts) AS INTEGER) AS hour, count(*) AS articles FROM prepared GROUP BY 1, 2)",
+    """SELECT domain, hour, articles, articles / sum(articles) OVER (PARTITION BY domain) AS share,
+       sum(articles) OVER (PARTITION BY domain ORDER BY hour) / sum(articles) OVER (PARTITION BY domain) AS cumulative_share
+FROM per""",
+)
+
+_SYNDICATION_CTE = """
+synd AS (
+  SELECT title, count(*) AS rows, count(DISTINCT domain) AS outlets,
+         arg_min(domain, (seen_ts, domain)) AS first_domain, min(seen_ts) AS first_seen,
+         max(seen_ts) AS last_seen,
+         CAST(floor(date_diff('microseconds', min(seen_ts), max(seen_ts)) / 60000000) AS BIGINT) AS spread_minutes
+  FROM english WHERE title IS NOT NULL GROUP BY title HAVING count(DISTINCT domain) >= 2)
+"""
+
+SYNDICATION_REPORT_SQL = RS.with_ctes(RS.VALID_CTE, RS.ENGLISH_CTE, _SYNDICATION_CTE, "SELECT * FROM synd")
+
+FIRST_REPORTER_CREDIT_SQL = RS.with_ctes(
+    RS.VALID_CTE, RS.ENGLISH_CTE, _SYNDICATION_CTE,
+    "carriers AS (SELECT DISTINCT title, domain FROM english WHERE title IS NOT NULL)",
+    """SELECT c.domain, count(*) AS carried, count(*) FILTER (WHERE c.domain = s.first_domain) AS first,
+       count(*) FILTER (WHERE c.domain = s.first_domain) / count(*) AS first_share
+FROM carriers c JOIN synd s USING (title) GROUP BY c.domain""",
+)
+
+NORMALIZED_TITLE_DEDUP_SQL = RS.with_ctes(
+    RS.VALID_CTE, RS.ENGLISH_CTE,
+    r"""normed AS (
+  SELECT *, regexp_replace(regexp_replace(lower(title), '^[ \t\n\r]+|[ \t\n\r]+$', '', 'g'), '[ \t\n\r]+', ' ', 'g') AS norm_title
+  FROM english WHERE title IS NOT NULL)""",
+    """SELECT norm_title, arg_min(url, (seen_ts, domain, url, title)) AS url,
+       arg_min(title, (seen_ts, domain, url, title)) AS title,
+       arg_min(domain, (seen_ts, domain, url, title)) AS domain, min(seen_ts) AS seen_ts, count(*) AS copies
+FROM normed GROUP BY norm_title""",
+)
+
+OUTLET_LIFECYCLE_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, RS.DAILY_BUCKETS_CTE,
+    "gaps AS (SELECT *, date_diff('day', lag(date) OVER (PARTITION BY domain ORDER BY date), date) - 1 AS gap FROM buckets)",
+    """SELECT domain, min(date) AS first_date, max(date) AS last_date, count(*) AS active_days,
+       sum(count) AS articles, CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days,
+       CASE WHEN date_diff('day', max(date), (SELECT max(date) FROM buckets)) > 30 THEN 'ended' ELSE 'active' END AS status
+FROM gaps GROUP BY domain""",
+)
+
+OUTLET_COVERAGE_FILTER_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, RS.DAILY_BUCKETS_CTE,
+    """SELECT domain, count(*) AS count, 0.7 * (SELECT count(DISTINCT date) FROM buckets) AS threshold
+FROM buckets GROUP BY domain HAVING count(*) >= 0.7 * (SELECT count(DISTINCT date) FROM buckets)""",
+)
+
+NEWS_BURST_DAYS_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, RS.DAILY_BUCKETS_CTE,
+    """w AS (
+  SELECT b.domain, b.date, b.count,
+         (SELECT coalesce(sum(p.count), 0) FROM buckets p WHERE p.domain = b.domain
+            AND p.date >= b.date - 28 AND p.date < b.date) / 28.0 AS baseline,
+         (SELECT count(*) FROM buckets p WHERE p.domain = b.domain
+            AND p.date >= b.date - 28 AND p.date < b.date) AS prior_days
+  FROM buckets b)""",
+    "SELECT domain, date, count, baseline, count / baseline AS ratio FROM w "
+    "WHERE prior_days > 0 AND count >= 3 * baseline AND count >= 5",
+)
+
+LATE_ARRIVAL_REPORT_SQL = RS.with_ctes(
+    RS.VALID_CTE,
+    """d AS (
+  SELECT CAST(seen_ts AS DATE) AS date,
+         date_diff('microseconds', seen_ts, CAST(fetched_at AS TIMESTAMP)) AS delay_us
+  FROM valid WHERE seen_ts IS NOT NULL)""",
+    """SELECT date, count(*) AS rows, count(*) FILTER (WHERE delay_us > 86400000000) AS late_1d,
+       count(*) FILTER (WHERE delay_us > 7 * 86400000000) AS late_7d,
+       max(delay_us) / 3600000000.0 AS max_delay_hours,
+       quantile_disc(delay_us, 0.5) / 60000000.0 AS median_delay_minutes
+FROM d GROUP BY date""",
+)
+
+HOURLY_SENTIMENT_REACTION_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, RS.HOURLY_BUCKETS_CTE,
+    "tone AS (SELECT date, sum(count) AS articles, CAST(sum(daily_sentiment) AS DOUBLE) AS total FROM hbuckets GROUP BY date)",
+    """bars AS (
+  SELECT symbol, CAST(open_time AS TIMESTAMP) - INTERVAL 1 HOUR AS date, close / open - 1 AS next_return
+  FROM (SELECT DISTINCT * FROM bars_hourly)
+  WHERE NOT (lower(CAST(open AS VARCHAR)) = 'nan') AND open > 0 AND NOT (lower(CAST(close AS VARCHAR)) = 'nan'))""",
+    "SELECT symbol, date, articles, total, next_return FROM tone JOIN bars USING (date)",
+)

@@ -63,3 +63,18 @@ def test_matches_reference(spark, data_root, folder, name):
     run, sql = CASES[name]
     tables = f"{data_root}/{folder}"
     assert_same(run(spark, tables), tables, sql)
+
+
+STREAM_CASES = {
+    "streaming_bar_ingest": ("run_streaming_bar_ingest", "STREAMING_BAR_INGEST_SQL"),
+    "streaming_article_ingest": ("run_streaming_article_ingest", "STREAMING_ARTICLE_INGEST_SQL"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_matches_reference(spark, data_root, name):
+    from newssignal.plans import streams
+
+    run, sql = STREAM_CASES[name]
+    tables = f"{data_root}/odd"
+    assert_same(getattr(streams, run)(spark, tables), tables, getattr(streams, sql))

@@ -524,3 +524,27 @@ HOURLY_SENTIMENT_REACTION_SQL = RS.with_ctes(
   WHERE NOT (lower(CAST(open AS VARCHAR)) = 'nan') AND open > 0 AND NOT (lower(CAST(close AS VARCHAR)) = 'nan'))""",
     "SELECT symbol, date, articles, total, next_return FROM tone JOIN bars USING (date)",
 )
+
+
+def headline_rule_impact(scored_prepared: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Per outlet: mean base and rule-based tone, and the share of headlines whose sign the rules change.
+
+    Shows how much the context rules (negation, degree words, contrast, emphasis)
+    move each outlet's tone away from the plain lexicon sum.
+    """
+    from newssignal.operators.sentiment import rule_scores
+
+    rules = rule_scores(scored_prepared.select("title"), lexicon, modifiers).withColumnRenamed("sentiment", "rule")
+    j = scored_prepared.join(rules, "title", "left")
+    flipped = F.signum(F.col("sentiment").cast("double")) != F.signum(F.col("rule").cast("double"))
+    return j.groupBy("domain").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.avg(F.col("sentiment").cast("double")).alias("mean_base"),
+        F.avg(F.col("rule").cast("double")).alias("mean_rule"),
+        (F.count_if(flipped) / F.count("sentiment")).alias("sign_change_share"),
+    )
+
+
+def run_headline_rule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return headline_rule_impact(_scored(t), t.lexicon, t.modifiers)

@@ -272,3 +272,25 @@ ACCURACY_CONFIDENCE_INTERVAL_SQL = RS.with_ctes(
          > greatest(fn + tp, tn + fp) / n AS beats_baseline
 FROM base""",
 )
+
+OUTLET_RETURN_CORRELATION_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, RS.DAILY_BUCKETS_CTE, RS.PRICE_FEATURES_CTES[0],
+    """nc AS (
+  SELECT symbol, price_date, (CASE WHEN close <> 0 THEN lead_price / close END) - 1 AS lead_return
+  FROM (SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY price_date) AS lead_price FROM pf0))""",
+    """j AS (
+  SELECT nc.symbol, b.domain, CAST(b.daily_sentiment AS DOUBLE) AS s, nc.lead_return AS r
+  FROM buckets b JOIN nc ON nc.price_date = b.date WHERE nc.lead_return IS NOT NULL)""",
+    """SELECT symbol, domain, count(*) AS n,
+       CASE WHEN var_pop(s) > 0 AND var_pop(r) > 0
+            THEN greatest(-1.0, least(1.0, covar_pop(s, r) / sqrt(var_pop(s) * var_pop(r)))) END AS correlation,
+       avg(r) FILTER (WHERE s > 0) AS mean_return
+FROM j GROUP BY symbol, domain HAVING count(*) >= 30""",
+)
+
+NAMED_OUTLET_PANEL_SQL = RS.with_ctes(
+    *_PANEL_CTES,
+    "SELECT symbol, date, domain, count, CAST(daily_sentiment AS DOUBLE) AS daily_sentiment, sentiment_color, "
+    "close, volume, lead_price, up_down, lead_up_down, day_color FROM panel "
+    "WHERE domain IN (SELECT domain FROM top WHERE rank <= 2)",
+)

@@ -129,3 +129,11 @@ SELECT coalesce(d.symbol, h.symbol) AS symbol, coalesce(d.date, h.date) AS date,
             ELSE 'mismatch' END AS status
 FROM d FULL JOIN h ON d.symbol = h.symbol AND d.date = h.date
 """
+
+PRICE_HISTORY_WINDOW_SQL = """
+WITH s AS (SELECT min(symbol) AS symbol FROM bars_daily),
+b AS (SELECT * FROM bars_daily WHERE symbol = (SELECT symbol FROM s)),
+e AS (SELECT max(price_date) AS as_of FROM b)
+SELECT symbol, price_date, round(close * 100) / 100 AS close, volume
+FROM b, e WHERE price_date > as_of - 1000 AND price_date <= as_of
+"""

@@ -548,3 +548,67 @@ def headline_rule_impact(scored_prepared: DataFrame, lexicon: DataFrame, modifie
 def run_headline_rule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return headline_rule_impact(_scored(t), t.lexicon, t.modifiers)
+
+_MARKET_MEAN_CTE = """
+market AS (
+  SELECT CAST(seen_ts AS DATE) AS date,
+         CASE WHEN count(sentiment) > 0 THEN CAST(coalesce(sum(sentiment), 0) AS DOUBLE) / count(sentiment) END AS mean
+  FROM scored GROUP BY 1)
+"""
+_RETURNS_CTE = """
+rets AS (
+  SELECT symbol, price_date, close,
+         row_number() OVER (PARTITION BY symbol ORDER BY price_date) AS i,
+         (CASE WHEN lag(close) OVER (PARTITION BY symbol ORDER BY price_date) <> 0
+               THEN close / lag(close) OVER (PARTITION BY symbol ORDER BY price_date) END) - 1 AS ret
+  FROM (SELECT symbol, price_date,
+               CASE WHEN lower(CAST(close AS VARCHAR)) = 'nan' THEN NULL ELSE close END AS close FROM bars_daily))
+"""
+
+SENTIMENT_RETURN_LAG_CORRELATION_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, _MARKET_MEAN_CTE, _RETURNS_CTE,
+    "lags AS (SELECT CAST(unnest(range(-5, 6)) AS INTEGER) AS lag)",
+    "grid AS (SELECT DISTINCT symbol, lag FROM rets, lags)",
+    """pairs AS (
+  SELECT a.symbol, lags.lag, m.mean AS m, b.ret AS r
+  FROM rets a JOIN market m ON m.date = a.price_date, lags
+  JOIN rets b ON b.symbol = a.symbol AND b.i = a.i + lags.lag
+  WHERE m.mean IS NOT NULL AND b.ret IS NOT NULL)""",
+    """stats AS (
+  SELECT symbol, lag, count(*) AS n, covar_pop(m, r) AS c, var_pop(m) AS vm, var_pop(r) AS vr
+  FROM pairs GROUP BY symbol, lag)""",
+    """SELECT grid.symbol, grid.lag, coalesce(stats.n, 0) AS n,
+       CASE WHEN stats.n >= 3 AND vm > 0 AND vr > 0 THEN greatest(-1.0, least(1.0, c / sqrt(vm * vr))) END AS correlation
+FROM grid LEFT JOIN stats USING (symbol, lag)""",
+)
+
+EVENT_STUDY_RETURNS_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, _MARKET_MEAN_CTE, _RETURNS_CTE,
+    """events AS (
+  SELECT date, CASE WHEN mean >= 0.5 THEN 'positive' ELSE 'negative' END AS kind
+  FROM market WHERE mean >= 0.5 OR mean <= -0.5)""",
+    "horizons AS (SELECT CAST(unnest(range(1, 6)) AS INTEGER) AS horizon)",
+    """fwd AS (
+  SELECT a.symbol, e.kind, h.horizon,
+         (CASE WHEN a.close <> 0 THEN b.close / a.close END) - 1 AS ret
+  FROM rets a JOIN events e ON e.date = a.price_date CROSS JOIN horizons h
+  LEFT JOIN rets b ON b.symbol = a.symbol AND b.i = a.i + h.horizon)""",
+    "SELECT symbol, kind, horizon, count(ret) AS events, avg(ret) AS mean_return FROM fwd GROUP BY 1, 2, 3",
+)
+
+WALK_FORWARD_SCORECARD_SQL = RS.with_ctes(
+    *RS.SCORED_CTES, RS.DAILY_BUCKETS_CTE, *RS.PRICE_FEATURES_CTES,
+    "months AS (SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS month FROM buckets)",
+    """prior AS (
+  SELECT m.month, b.domain, count(*) AS prior
+  FROM months m JOIN buckets b ON b.date < m.month GROUP BY 1, 2)""",
+    """chosen AS (
+  SELECT month, domain FROM (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY prior DESC, domain) AS rk FROM prior)
+  WHERE rk <= 10)""",
+    """joined AS (
+  SELECT pf.symbol, c.month, b.domain, b.daily_sentiment, pf.lead_up_down
+  FROM chosen c JOIN buckets b ON b.domain = c.domain AND CAST(date_trunc('month', b.date) AS DATE) = c.month
+  JOIN pf ON pf.price_date = b.date)""",
+    RS.confusion_select("symbol, month, domain", "daily_sentiment > 0", "lead_up_down", "joined"),
+)

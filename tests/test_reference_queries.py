@@ -54,6 +54,13 @@ CASES = {
     "daily_article_dataset": (datasets.run_daily_article_dataset, datasets.DAILY_ARTICLE_DATASET_SQL),
     "hourly_article_dataset": (datasets.run_hourly_article_dataset, datasets.HOURLY_ARTICLE_DATASET_SQL),
     "articles_csv_roundtrip": (datasets.run_articles_csv_roundtrip, datasets.ARTICLES_CSV_ROUNDTRIP_SQL),
+    "sentiment_return_lag_correlation": (reports.run_sentiment_return_lag_correlation,
+                                         reports.SENTIMENT_RETURN_LAG_CORRELATION_SQL),
+    "event_study_returns": (reports.run_event_study_returns, reports.EVENT_STUDY_RETURNS_SQL),
+    "walk_forward_scorecard": (reports.run_walk_forward_scorecard, reports.WALK_FORWARD_SCORECARD_SQL),
+    "outlet_return_correlation": (daily.run_outlet_return_correlation, daily.OUTLET_RETURN_CORRELATION_SQL),
+    "named_outlet_panel": (daily.run_named_outlet_panel, daily.NAMED_OUTLET_PANEL_SQL),
+    "price_history_window": (prices.run_price_history_window, prices.PRICE_HISTORY_WINDOW_SQL),
 }
 
 

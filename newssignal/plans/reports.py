@@ -21,6 +21,7 @@ from newssignal.operators.outlets import (
     coverage_filter, daily_outlet_sentiment, hourly_outlet_sentiment, outlet_lifecycle, scored_prepared,
 )
 from newssignal.operators.prices import hourly_bar_dedup, price_features
+from newssignal.operators.quantiles import exact_rank_value
 from newssignal.operators.sentiment import sum_scores
 from newssignal.plans import reference_sql as RS
 from newssignal.sources.tables import ARTICLE_COLUMNS, Tables
@@ -145,9 +146,9 @@ def news_burst_days(outlet_days: DataFrame, window_days: int = 28, factor: float
 def late_arrival_report(articles: DataFrame) -> DataFrame:
     """Per seen day: rows, rows over 1 and 7 days late, the largest delay and the lower median delay.
 
-    The exact lower median is found without holding a day's rows in one place:
-    delays are first counted per distinct value (combined map-side), and a running
-    count over the distinct values of each day picks the value at rank ceil(n/2).
+    The exact lower median (rank ceil(n/2)) is found by digit-wise histograms
+    (``exact_rank_value``), so a day holding a large share of the archive is
+    never sorted in one task.
     """
     rows = A.valid_seen(articles).select(
         F.to_date("seen_ts").alias("date"),
@@ -160,17 +161,10 @@ def late_arrival_report(articles: DataFrame) -> DataFrame:
         F.count_if(F.col("delay_us") > 7 * day_us).alias("late_7d"),
         (F.max("delay_us") / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
     )
-    values = rows.groupBy("date", "delay_us").agg(F.count(F.lit(1)).alias("c"))
-    running = F.sum("c").over(Window.partitionBy("date").orderBy("delay_us")
-                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("c").over(Window.partitionBy("date"))
-    ranked = values.select("date", "delay_us", running.alias("upto"), (running - F.col("c")).alias("before"), total.alias("n"))
-    target = F.ceil(F.col("n") / 2)
-    median = ranked.where((F.col("before") < target) & (F.col("upto") >= target)).select(
-        "date", (F.col("delay_us") / F.lit(60_000_000.0)).alias("median_delay_minutes")
-    )
+    median = exact_rank_value(rows, ["date"], "delay_us", F.ceil(F.col("n") / 2))
     return summary.join(median, "date", "inner").select(
-        "date", "rows", "late_1d", "late_7d", "max_delay_hours", "median_delay_minutes"
+        "date", "rows", "late_1d", "late_7d", "max_delay_hours",
+        (F.col("delay_us") / F.lit(60_000_000.0)).alias("median_delay_minutes"),
     )
 
 

@@ -116,14 +116,27 @@ BAR_COLUMNS = ["symbol", "open_time", "open", "close", "volume"]
 
 
 def ingest_bars_batch(batch: DataFrame, epoch: int, table: str) -> None:
+    """Store this batch's bars not stored before.
+
+    Each epoch is stored partitioned by the bar's UTC month, and the check for
+    earlier deliveries reads only the months present in the batch (a list
+    bounded by the calendar span of one micro-batch), so the cost of a batch
+    does not grow with the length of the stored history.
+    """
     spark = batch.sparkSession
     bars = batch.dropDuplicates(["symbol", "open_time"]).select(
-        "symbol", "open_time", nan_to_null("open").alias("open"), nan_to_null("close").alias("close"), "volume"
-    )
-    stored = earlier_epochs(spark, table, epoch)
-    if stored is not None:
-        bars = bars.join(stored.select("symbol", "open_time"), ["symbol", "open_time"], "left_anti")
-    _write_epoch(bars, table, epoch)
+        "symbol", "open_time", nan_to_null("open").alias("open"), nan_to_null("close").alias("close"), "volume",
+        F.date_format("open_time", "yyyy-MM").alias("month"),
+    ).persist()
+    try:
+        stored = earlier_epochs(spark, table, epoch)
+        if stored is not None:
+            months = [r["month"] for r in bars.select("month").distinct().collect()]
+            earlier = stored.where(F.col("month").isin(months)).select("symbol", "open_time")
+            bars = bars.join(earlier, ["symbol", "open_time"], "left_anti")
+        bars.write.mode("overwrite").partitionBy("month").parquet(epoch_path(table, epoch))
+    finally:
+        bars.unpersist()
 
 
 def streaming_bar_ingest(spark: SparkSession, tables_dir: str, root: str, once: bool = False,
@@ -134,7 +147,7 @@ def streaming_bar_ingest(spark: SparkSession, tables_dir: str, root: str, once:
         lambda b, e: ingest_bars_batch(b, e, table),
         f"{root}/checkpoint", once,
     )
-    return read_epochs(spark, table).select(*BAR_COLUMNS)
+    return spark.read.parquet(table).select(*BAR_COLUMNS)
 
 
 # ----------------------------------------------------------------------------

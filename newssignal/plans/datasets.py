@@ -121,6 +121,7 @@ def run_daily_article_dataset(spark: SparkSession, tables_dir: str, as_of: str =
     t = Tables(spark, tables_dir)
     ds = article_dataset(t.articles, as_of, days, "day", keywords, theme, cap)
     root = out_root if out_root is not None else fresh_folder(spark, "daily_article_dataset")
+    writers.write_parquet(dropped_for_seendate(t.articles), f"{root}/dropped_seendate")
     stamp = dt.datetime.fromisoformat(str(as_of)).strftime("%Y%m%d")
     path = writers.write_csv(ds, f"{root}/output{stamp}", sort_by=["slice_start", "seen_ts", "url"])
     return writers.read_csv(spark, path, ds.schema)
@@ -208,6 +209,7 @@ def run_article_validation(spark: SparkSession, tables_dir: str, out_dir: str |
     checked = A.validate_articles(t.articles)
     root = out_dir if out_dir is not None else fresh_folder(spark, "article_validation")
     writers.write_parquet(checked.where(F.col("problem").isNotNull()), f"{root}/quarantine")
+    writers.write_parquet(problem_counts(checked), f"{root}/problem_counts")
     return checked
 
 

@@ -71,3 +71,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def rejected_bodies(responses: DataFrame) -> DataFrame:
     """(response_id, reason, body) of the bodies that are not valid documents."""
     return parsed_bodies(responses).where(~F.col("accepted")).select("response_id", "reason", "body")
+
+
+def read_response_files(spark, path: str) -> DataFrame:
+    """Saved response bodies, one file per fetch, as (source_file, body).
+
+    Each file is read whole (``wholetext``), so a body with line breaks stays one
+    row; the result feeds ``parsed_bodies`` like the responses table does.
+    """
+    bodies = spark.read.text(path, wholetext=True)
+    return bodies.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body"))

@@ -160,3 +160,25 @@ def test_csv_round_trip(spark, tmp_path):
     path = writers.write_csv(arts, str(tmp_path / "csv"))
     back = writers.read_csv(spark, path, arts.schema)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, arts.collect()))
+
+
+def test_response_files(spark, tmp_path):
+    folder = tmp_path / "bodies"
+    folder.mkdir()
+    (folder / "a.json").write_text('{"articles": [\n {"url": "u1", "title": "t\\u00e9"}\n]}\n')
+    (folder / "b.json").write_text("<html>error</html>")
+    bodies = R.read_response_files(spark, str(folder)).withColumn("response_id", F.lit(1))
+    parsed = R.parsed_bodies(bodies)
+    got = {r.source_file.rsplit("/", 1)[-1]: r.accepted for r in parsed.collect()}
+    assert got == {"a.json": True, "b.json": False}
+    assert [r.title for r in R.flatten_articles(parsed).collect()] == ["té"]
+
+
+def test_validation_side_tables(spark, data_root, tmp_path):
+    from newssignal.plans import datasets
+
+    out = str(tmp_path / "validation")
+    checked = datasets.run_article_validation(spark, f"{data_root}/sf0.001", out)
+    counts = {r.problem: r.rows for r in spark.read.parquet(f"{out}/problem_counts").collect()}
+    assert sum(counts.values()) == checked.count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == checked.where(F.col("problem").isNotNull()).count()

@@ -7,10 +7,18 @@ only decrease and never leave a component, so the fixpoint labels every node
 with the smallest node id of its component. Each round is a join and a
 map-side-combined ``min`` aggregation; the labels are checkpointed every round
 to keep the lineage (and recovery after executor loss) short.
+
+``shared_item_forest`` builds the edges for graphs whose links are "at least m
+shared items" without listing every pair of carriers of an item: it counts
+shared items block pair by block pair and keeps a spanning forest of each.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +50,104 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
+# Nodes per block and carrier rows per block of the block-wise shared-item count;
+# a block pair's count matrix is at most BLOCK_NODES x BLOCK_NODES.
+BLOCK_NODES = 2048
+BLOCK_ROWS = 4_000_000
+# Cross pairs enumerated per numpy step inside one block-pair task.
+PAIRS_PER_STEP = 8_000_000
+
+
+def _local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Label of each of n nodes under edges (a, b): one shared label per component."""
+    lab = np.arange(n)
+    while True:
+        lo = np.minimum(lab[a], lab[b])
+        new = lab.copy()
+        np.minimum.at(new, a, lo)
+        np.minimum.at(new, b, lo)
+        new = new[new]
+        if np.array_equal(new, lab):
+            return lab
+        lab = new
+
+
+def _block_forest(min_shared: int):
+    def forest(pdf: pd.DataFrame) -> pd.DataFrame:
+        bi, bj = int(pdf["bi"].iat[0]), int(pdf["bj"].iat[0])
+        item_code, _ = pd.factorize(pdf["item"], sort=False)
+        side_i = (pdf["blk"] == bi).to_numpy()
+        side_j = (pdf["blk"] == bj).to_numpy()
+        names_i, codes_i = np.unique(pdf["node"].to_numpy()[side_i].astype(object), return_inverse=True)
+        names_j, codes_j = np.unique(pdf["node"].to_numpy()[side_j].astype(object), return_inverse=True)
+        ti, tj = item_code[side_i], item_code[side_j]
+        order_j = np.argsort(tj, kind="stable")
+        dj = codes_j[order_j]
+        per_item_j = np.bincount(tj, minlength=item_code.max() + 1)
+        start_j = np.concatenate(([0], np.cumsum(per_item_j)[:-1]))
+        n_i, n_j = len(names_i), len(names_j)
+        counts = np.zeros(n_i * n_j, dtype=np.int64)
+        reps = per_item_j[ti]
+        done = np.cumsum(reps)
+        lo = 0
+        while lo < len(ti):
+            # the next run of i-side rows whose cross pairs fit one step
+            before = int(done[lo - 1]) if lo else 0
+            hi = max(lo + 1, int(np.searchsorted(done, before + PAIRS_PER_STEP, side="right")))
+            r = reps[lo:hi]
+            total = int(r.sum())
+            if total:
+                left = np.repeat(codes_i[lo:hi], r)
+                offsets = np.arange(total) - np.repeat(np.cumsum(r) - r, r)
+                right = dj[np.repeat(start_j[ti[lo:hi]], r) + offsets]
+                counts += np.bincount(left * n_j + right, minlength=n_i * n_j)
+            lo = hi
+        li, lj = np.divmod(np.flatnonzero(counts >= min_shared), n_j)
+        if bi == bj:
+            keep = li < lj
+            li, lj = li[keep], lj[keep]
+            nodes = names_i
+            a, b = li, lj
+        else:
+            nodes = np.concatenate((names_i, names_j))
+            a, b = li, lj + n_i
+        if len(a) == 0:
+            return pd.DataFrame({"src": pd.Series([], dtype=object), "dst": pd.Series([], dtype=object)})
+        lab = _local_components(len(nodes), a, b)
+        linked = np.unique(np.concatenate((a, b)))
+        star = linked[lab[linked] != linked]
+        return pd.DataFrame({"src": nodes[star], "dst": nodes[lab[star]]})
+
+    return forest
+
+
+def shared_item_forest(carriers: DataFrame, min_shared: int, item: str = "item", node: str = "node",
+                       block_nodes: int = BLOCK_NODES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(src, dst): a spanning forest of the graph linking nodes that share >= min_shared items.
+
+    ``carriers`` holds distinct (item, node) rows. Nodes are hashed into blocks;
+    every carrier row is routed to the block pairs its item touches, so an item
+    carried by k nodes costs k * min(k, blocks) routed rows instead of k^2 pairs.
+    Each block pair counts shared items for all its node pairs at once in numpy
+    (a sparse product of the two blocks' incidence), keeps the pairs at or over
+    the threshold and emits only a star per local component, never the pairs.
+    The union of the block forests has exactly the connectivity of the full graph.
+    """
+    spark = carriers.sparkSession
+    c = carriers.select(F.col(item).alias("item"), F.col(node).alias("node"))
+    stats = c.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("node").alias("nodes")).first()
+    if not stats["rows"]:
+        return spark.createDataFrame([], "src string, dst string")
+    blocks = max(1, math.ceil(stats["nodes"] / block_nodes), math.ceil(stats["rows"] / block_rows))
+    blocks = min(blocks, stats["nodes"])
+    c = c.withColumn("blk", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
+    touched = c.groupBy("item").agg(F.collect_set("blk").alias("blks"))
+    routed = c.join(touched, "item").select(
+        "item", "node", "blk", F.explode("blks").alias("other")
+    ).select(
+        "item", "node", "blk",
+        F.least("blk", "other").alias("bi"), F.greatest("blk", "other").alias("bj"),
+    )
+    return routed.groupBy("bi", "bj").applyInPandas(_block_forest(min_shared), "src string, dst string")

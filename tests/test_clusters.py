@@ -110,3 +110,36 @@ def test_syndication_clusters(spark, data_root):
         assert r.cluster_size == size[comp[d]]
         shared = {t for t, doms in carriers.items() if d in doms and any(o != d and comp.get(o) == comp[d] for o in doms)}
         assert r.shared_titles == len(shared)
+
+
+def test_shared_item_forest_across_blocks(spark):
+    import random
+
+    from newssignal.operators.graph import shared_item_forest
+
+    rnd = random.Random(7)
+    nodes = [f"d{i:02d}" for i in range(40)]
+    rows = set()
+    # one item carried by every node, a few chained groups, and scattered noise
+    rows |= {("everyone", n) for n in nodes}
+    for g in range(4):
+        members = nodes[g * 6:(g + 1) * 6]
+        for t in range(3):
+            rows |= {(f"g{g}-t{t}", n) for n in members}
+    for t in range(200):
+        rows |= {(f"r{t}", n) for n in rnd.sample(nodes, rnd.randint(1, 4))}
+    carriers = spark.createDataFrame(sorted(rows), "item string, node string")
+    per_item = defaultdict(set)
+    for item, node in rows:
+        per_item[item].add(node)
+    for m in (2, 3, 4):
+        counts = defaultdict(int)
+        for members in per_item.values():
+            for a, b in itertools.combinations(sorted(members), 2):
+                counts[(a, b)] += 1
+        links = [p for p, c in counts.items() if c >= m]
+        want = components({x for p in links for x in p}, links)
+        for block_nodes, block_rows in ((4, 10_000), (1_000, 50), (1_000, 1_000_000)):
+            forest = shared_item_forest(carriers, m, block_nodes=block_nodes, block_rows=block_rows)
+            got = {r.node: r.component for r in connected_components(forest).collect()}
+            assert got == want, (m, block_nodes, block_rows)

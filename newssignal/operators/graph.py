@@ -52,11 +52,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-# Nodes per block and carrier rows per block of the block-wise shared-item count;
-# a block pair's count matrix is at most BLOCK_NODES x BLOCK_NODES.
+# Nodes per block and carrier rows per task of the block-wise shared-item count;
+# a task's count matrix is at most BLOCK_NODES x BLOCK_NODES.
 BLOCK_NODES = 2048
 BLOCK_ROWS = 4_000_000
-# Cross pairs enumerated per numpy step inside one block-pair task.
+# Cross pairs enumerated per numpy step inside one task.
 PAIRS_PER_STEP = 8_000_000
 
 
@@ -74,58 +74,72 @@ def _local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         lab = new
 
 
-def _block_forest(min_shared: int):
-    def forest(pdf: pd.DataFrame) -> pd.DataFrame:
+def _shared_counts(pdf: pd.DataFrame, bi: int, bj: int):
+    """Shared-item count of every (i-side, j-side) node pair of one task, as a flat matrix."""
+    item_code, _ = pd.factorize(pdf["item"], sort=False)
+    side_i = (pdf["blk"] == bi).to_numpy()
+    side_j = (pdf["blk"] == bj).to_numpy()
+    names_i, codes_i = np.unique(pdf["node"].to_numpy()[side_i].astype(object), return_inverse=True)
+    names_j, codes_j = np.unique(pdf["node"].to_numpy()[side_j].astype(object), return_inverse=True)
+    ti, tj = item_code[side_i], item_code[side_j]
+    order_j = np.argsort(tj, kind="stable")
+    dj = codes_j[order_j]
+    per_item_j = np.bincount(tj, minlength=item_code.max() + 1)
+    start_j = np.concatenate(([0], np.cumsum(per_item_j)[:-1]))
+    n_i, n_j = len(names_i), len(names_j)
+    counts = np.zeros(n_i * n_j, dtype=np.int64)
+    reps = per_item_j[ti]
+    done = np.cumsum(reps)
+    lo = 0
+    while lo < len(ti):
+        # the next run of i-side rows whose cross pairs fit one step
+        before = int(done[lo - 1]) if lo else 0
+        hi = max(lo + 1, int(np.searchsorted(done, before + PAIRS_PER_STEP, side="right")))
+        r = reps[lo:hi]
+        total = int(r.sum())
+        if total:
+            left = np.repeat(codes_i[lo:hi], r)
+            offsets = np.arange(total) - np.repeat(np.cumsum(r) - r, r)
+            right = dj[np.repeat(start_j[ti[lo:hi]], r) + offsets]
+            counts += np.bincount(left * n_j + right, minlength=n_i * n_j)
+        lo = hi
+    return names_i, names_j, counts
+
+
+def _block_links(min_shared: int):
+    def links(pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = int(pdf["bi"].iat[0]), int(pdf["bj"].iat[0])
-        item_code, _ = pd.factorize(pdf["item"], sort=False)
-        side_i = (pdf["blk"] == bi).to_numpy()
-        side_j = (pdf["blk"] == bj).to_numpy()
-        names_i, codes_i = np.unique(pdf["node"].to_numpy()[side_i].astype(object), return_inverse=True)
-        names_j, codes_j = np.unique(pdf["node"].to_numpy()[side_j].astype(object), return_inverse=True)
-        ti, tj = item_code[side_i], item_code[side_j]
-        order_j = np.argsort(tj, kind="stable")
-        dj = codes_j[order_j]
-        per_item_j = np.bincount(tj, minlength=item_code.max() + 1)
-        start_j = np.concatenate(([0], np.cumsum(per_item_j)[:-1]))
+        whole = int(pdf["chunks"].iat[0]) == 1
+        names_i, names_j, counts = _shared_counts(pdf, bi, bj)
         n_i, n_j = len(names_i), len(names_j)
-        counts = np.zeros(n_i * n_j, dtype=np.int64)
-        reps = per_item_j[ti]
-        done = np.cumsum(reps)
-        lo = 0
-        while lo < len(ti):
-            # the next run of i-side rows whose cross pairs fit one step
-            before = int(done[lo - 1]) if lo else 0
-            hi = max(lo + 1, int(np.searchsorted(done, before + PAIRS_PER_STEP, side="right")))
-            r = reps[lo:hi]
-            total = int(r.sum())
-            if total:
-                left = np.repeat(codes_i[lo:hi], r)
-                offsets = np.arange(total) - np.repeat(np.cumsum(r) - r, r)
-                right = dj[np.repeat(start_j[ti[lo:hi]], r) + offsets]
-                counts += np.bincount(left * n_j + right, minlength=n_i * n_j)
-            lo = hi
-        li, lj = np.divmod(np.flatnonzero(counts >= min_shared), n_j)
+        # a task that sees only a slice of the items reports its partial counts;
+        # a task that sees them all keeps the pairs at the threshold
+        li, lj = np.divmod(np.flatnonzero(counts >= (min_shared if whole else 1)), n_j)
         if bi == bj:
             keep = li < lj
             li, lj = li[keep], lj[keep]
-            nodes = names_i
-            a, b = li, lj
+        if not whole:
+            return pd.DataFrame({"src": names_i[li], "dst": names_j[lj],
+                                 "shared": counts[li * n_j + lj].astype(np.int64)})
+        if bi == bj:
+            nodes, a, b = names_i, li, lj
         else:
-            nodes = np.concatenate((names_i, names_j))
-            a, b = li, lj + n_i
+            nodes, a, b = np.concatenate((names_i, names_j)), li, lj + n_i
         if len(a) == 0:
-            return pd.DataFrame({"src": pd.Series([], dtype=object), "dst": pd.Series([], dtype=object)})
+            return pd.DataFrame({"src": pd.Series([], dtype=object), "dst": pd.Series([], dtype=object),
+                                 "shared": pd.Series([], dtype=np.int64)})
         lab = _local_components(len(nodes), a, b)
         linked = np.unique(np.concatenate((a, b)))
         star = linked[lab[linked] != linked]
-        return pd.DataFrame({"src": nodes[star], "dst": nodes[lab[star]]})
+        return pd.DataFrame({"src": nodes[star], "dst": nodes[lab[star]],
+                             "shared": np.full(len(star), min_shared, dtype=np.int64)})
 
-    return forest
+    return links
 
 
 def shared_item_forest(carriers: DataFrame, min_shared: int, item: str = "item", node: str = "node",
                        block_nodes: int = BLOCK_NODES, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """(src, dst): a spanning forest of the graph linking nodes that share >= min_shared items.
+    """(src, dst): edges with the connectivity of the graph linking nodes that share >= min_shared items.
 
     ``carriers`` holds distinct (item, node) rows. Nodes are hashed into blocks;
     every carrier row is routed to the block pairs its item touches, so an item
@@ -133,7 +147,10 @@ def shared_item_forest(carriers: DataFrame, min_shared: int, item: str = "item",
     Each block pair counts shared items for all its node pairs at once in numpy
     (a sparse product of the two blocks' incidence), keeps the pairs at or over
     the threshold and emits only a star per local component, never the pairs.
-    The union of the block forests has exactly the connectivity of the full graph.
+    A block pair with more rows than one task should hold (a node carrying a
+    large share of all items) is split by item hash into several tasks; those
+    emit partial counts per node pair, bounded by the block sizes, which are
+    summed before the threshold is applied.
     """
     spark = carriers.sparkSession
     c = carriers.select(F.col(item).alias("item"), F.col(node).alias("node"))
@@ -143,6 +160,8 @@ def shared_item_forest(carriers: DataFrame, min_shared: int, item: str = "item",
     blocks = max(1, math.ceil(stats["nodes"] / block_nodes), math.ceil(stats["rows"] / block_rows))
     blocks = min(blocks, stats["nodes"])
     c = c.withColumn("blk", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
+    # rows per block: one small row per block, so the lookup is broadcast by construction
+    block_sizes = F.broadcast(c.groupBy("blk").agg(F.count(F.lit(1)).alias("n")))
     touched = c.groupBy("item").agg(F.collect_set("blk").alias("blks"))
     routed = c.join(touched, "item").select(
         "item", "node", "blk", F.explode("blks").alias("other")
@@ -150,4 +169,19 @@ def shared_item_forest(carriers: DataFrame, min_shared: int, item: str = "item",
         "item", "node", "blk",
         F.least("blk", "other").alias("bi"), F.greatest("blk", "other").alias("bj"),
     )
-    return routed.groupBy("bi", "bj").applyInPandas(_block_forest(min_shared), "src string, dst string")
+    routed = (
+        routed.join(block_sizes.select(F.col("blk").alias("bi"), F.col("n").alias("ni")), "bi")
+        .join(block_sizes.select(F.col("blk").alias("bj"), F.col("n").alias("nj")), "bj")
+        .withColumn("chunks", F.greatest(
+            F.lit(1), F.ceil((F.col("ni") + F.when(F.col("bi") != F.col("bj"), F.col("nj")).otherwise(0))
+                             / F.lit(block_rows))).cast("int"))
+        .withColumn("chunk", F.pmod(F.xxhash64("item", F.lit("chunk")), F.col("chunks")).cast("int"))
+    )
+    links = routed.groupBy("bi", "bj", "chunk").applyInPandas(
+        _block_links(min_shared), "src string, dst string, shared long"
+    )
+    # a forest edge's node pair belongs to one unsplit block pair, so it never meets partial counts
+    return (
+        links.groupBy("src", "dst").agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= min_shared).select("src", "dst")
+    )

@@ -120,7 +120,8 @@ def test_shared_item_forest_across_blocks(spark):
     rnd = random.Random(7)
     nodes = [f"d{i:02d}" for i in range(40)]
     rows = set()
-    # one item carried by every node, a few chained groups, and scattered noise
+    # one item carried by every node, one node carrying every item, a few
+    # chained groups, and scattered noise
     rows |= {("everyone", n) for n in nodes}
     for g in range(4):
         members = nodes[g * 6:(g + 1) * 6]
@@ -128,6 +129,7 @@ def test_shared_item_forest_across_blocks(spark):
             rows |= {(f"g{g}-t{t}", n) for n in members}
     for t in range(200):
         rows |= {(f"r{t}", n) for n in rnd.sample(nodes, rnd.randint(1, 4))}
+    rows |= {(item, "d39") for item, _ in list(rows)}
     carriers = spark.createDataFrame(sorted(rows), "item string, node string")
     per_item = defaultdict(set)
     for item, node in rows:

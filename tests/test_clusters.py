@@ -145,3 +145,39 @@ def test_shared_item_forest_across_blocks(spark):
             forest = shared_item_forest(carriers, m, block_nodes=block_nodes, block_rows=block_rows)
             got = {r.node: r.component for r in connected_components(forest).collect()}
             assert got == want, (m, block_nodes, block_rows)
+
+
+def test_jaccard_pairs_against_brute_force(spark):
+    import random
+    from fractions import Fraction
+
+    from newssignal.operators.similarity import jaccard_pairs
+
+    rnd = random.Random(11)
+    # a small vocabulary with a few very common words, so many sets share
+    # frequent words and the prefix and positional filters are exercised
+    vocab = [f"w{i}" for i in range(30)]
+    weights = [30 if i < 4 else 1 for i in range(30)]
+    sets = {}
+    for k in range(250):
+        n = rnd.randint(1, 9)
+        words = set()
+        while len(words) < n:
+            words.add(rnd.choices(vocab, weights)[0])
+        sets[f"k{k:03d}"] = sorted(words)
+    base = sets["k000"]
+    sets["copy"] = list(base)
+    sets["copy-plus"] = base + ["extra"]
+    df = spark.createDataFrame(list(sets.items()), "key string, words array<string>")
+    for threshold in (0.5, 0.8, 1.0):
+        t = Fraction(str(threshold))
+        want = {}
+        for a, b in itertools.combinations(sorted(sets), 2):
+            sa, sb = set(sets[a]), set(sets[b])
+            inter, union = len(sa & sb), len(sa | sb)
+            if Fraction(inter, union) >= t:
+                want[(a, b)] = inter / union
+        got = {(r.key_a, r.key_b): r.jaccard for r in jaccard_pairs(df, threshold).collect()}
+        assert set(got) == set(want), threshold
+        assert all(abs(got[p] - want[p]) < 1e-12 for p in want)
+        assert want

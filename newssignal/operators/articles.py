@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newssignal.functions.text import DEFAULT_KEYWORDS, matches_any
@@ -80,21 +80,30 @@ def time_range_filter(articles: DataFrame, as_of, unit: str = "day", n: int | No
     return df.where((F.col("seen_ts") >= start) & (F.col("seen_ts") < end))
 
 
-def _winner_order() -> list[Column]:
-    return [F.col("seen_ts"), F.col("domain"), F.col("url")]
+# Columns deciding which copy of a title wins, in order: earliest seen, then outlet, then url.
+WINNER_ORDER = ["seen_ts", "domain", "url"]
 
 
-def title_dedup(articles: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+def title_dedup(articles: DataFrame, extra_columns: Sequence[str] = (),
+                columns: Sequence[str] | None = None) -> DataFrame:
     """One whole row per exact title: smallest seen_ts, then domain, then url.
 
     Null titles form one group. Implemented as a ``min`` over a struct whose leading
     fields are the ordering keys: Spark combines copies inside each map task, so a
     title syndicated to thousands of outlets ships one row per task, not per copy.
+
+    ``columns`` keeps only those columns of the winning row. The struct is then cut
+    after the last of them in the ordering, which picks the same values (the minimum
+    of a prefix is the prefix of the minimum) and lets the scan read only them.
     """
-    payload = [c for c in articles.columns if c not in ("seen_ts", "domain", "url", "title")]
+    payload = [c for c in articles.columns if c not in WINNER_ORDER and c != "title"]
     payload += [c for c in extra_columns if c not in payload]
-    ordered = F.struct(*_winner_order(), *[F.col(c) for c in payload])
-    out_cols = [c for c in articles.columns]
+    order = WINNER_ORDER + payload
+    out_cols = list(articles.columns) if columns is None else list(columns)
+    wanted = [c for c in out_cols if c != "title"]
+    if columns is not None:
+        order = order[:max([order.index(c) + 1 for c in wanted], default=1)]
+    ordered = F.struct(*[F.col(c) for c in order])
     return (
         articles.groupBy("title")
         .agg(F.min(ordered).alias("_w"))
@@ -102,9 +111,10 @@ def title_dedup(articles: DataFrame, extra_columns: Sequence[str] = ()) -> DataF
     )
 
 
-def prepared_articles(articles: DataFrame, language: str = "English") -> DataFrame:
+def prepared_articles(articles: DataFrame, language: str = "English",
+                      columns: Sequence[str] | None = None) -> DataFrame:
     """Valid seen time, the requested language, one row per exact title."""
-    return title_dedup(language_filter(valid_seen(articles), language))
+    return title_dedup(language_filter(valid_seen(articles), language), columns=columns)
 
 
 def tag_slices(articles: DataFrame, unit: str = "day") -> DataFrame:

@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 from newssignal.functions.times import bucket_start, check_unit
 from newssignal.operators.articles import prepared_articles
 from newssignal.operators.joins import bounded_broadcast
-from newssignal.operators.sentiment import sum_scores, with_base_sentiment
+from newssignal.operators.sentiment import sum_scores, with_base_sentiment_by_title
 
+# What an outlet-bucket sum needs of each prepared article.
+BUCKET_COLUMNS = ["title", "seen_ts", "domain"]
 
-def scored_prepared(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Prepared articles (valid seen_ts, English, title-unique) with decimal ``sentiment``."""
-    return with_base_sentiment(prepared_articles(articles), lexicon)
+
+def scored_prepared(articles: DataFrame, lexicon: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Prepared articles (valid seen_ts, English, title-unique) with decimal ``sentiment``.
+
+    ``columns`` (which must include ``title``) limits the kept columns, and with
+    them the columns the scan reads.
+    """
+    return with_base_sentiment_by_title(prepared_articles(articles, columns=columns), lexicon)
 
 
 def bucket_sentiment(scored: DataFrame, unit: str = "day", keep_decimal: bool = False) -> DataFrame:
@@ -42,11 +49,11 @@ def bucket_sentiment(scored: DataFrame, unit: str = "day", keep_decimal: bool =
 
 
 def daily_outlet_sentiment(articles: DataFrame, lexicon: DataFrame, keep_decimal: bool = False) -> DataFrame:
-    return bucket_sentiment(scored_prepared(articles, lexicon), "day", keep_decimal)
+    return bucket_sentiment(scored_prepared(articles, lexicon, BUCKET_COLUMNS), "day", keep_decimal)
 
 
 def hourly_outlet_sentiment(articles: DataFrame, lexicon: DataFrame, keep_decimal: bool = False) -> DataFrame:
-    return bucket_sentiment(scored_prepared(articles, lexicon), "hour", keep_decimal)
+    return bucket_sentiment(scored_prepared(articles, lexicon, BUCKET_COLUMNS), "hour", keep_decimal)
 
 
 def outlet_activity(buckets: DataFrame) -> DataFrame:

@@ -90,6 +90,25 @@ def with_base_sentiment(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     return articles.join(scores, "title", "left").select(*articles.columns, "sentiment")
 
 
+def with_base_sentiment_by_title(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Attach ``sentiment`` to rows that hold each title at most once (e.g. title_dedup output).
+
+    The tokens are summed back over all of the row's columns; since the title is
+    unique this is one group per row, and as the rows are already hash-partitioned
+    by title after the dedup, the sum needs no shuffle and no join back.
+    """
+    lex = broadcast_if_small(lexicon.select(F.col("token").alias("_tok"), F.col("valence").alias("_val")))
+    token = F.lower(F.regexp_replace("_raw", EDGE_PUNCT, ""))
+    exploded = rows.select("*", F.explode_outer(F.split(F.col("title"), TOKEN_SPLIT)).alias("_raw"))
+    tokens = exploded.withColumn("_tok", F.when(token != "", token)).drop("_raw")
+    s = F.coalesce(F.sum("_val"), F.lit(0.0))
+    return (
+        tokens.join(lex, "_tok", "left")
+        .groupBy(*rows.columns)
+        .agg(F.when(F.col("title").isNotNull(), normalise(s)).alias("sentiment"))
+    )
+
+
 def sum_scores(c="sentiment"):
     """Exact sum of decimal scores; nulls add nothing and an all-null group gives 0."""
     col = F.col(c) if isinstance(c, str) else c

@@ -182,3 +182,14 @@ def test_validation_side_tables(spark, data_root, tmp_path):
     counts = {r.problem: r.rows for r in spark.read.parquet(f"{out}/problem_counts").collect()}
     assert sum(counts.values()) == checked.count()
     assert spark.read.parquet(f"{out}/quarantine").count() == checked.where(F.col("problem").isNotNull()).count()
+
+
+def test_dedup_with_fewer_columns_keeps_the_same_winner(spark, data_root):
+    from newssignal.sources.tables import Tables
+
+    arts = A.valid_seen(Tables(spark, f"{data_root}/odd").articles)
+    whole = A.title_dedup(arts)
+    for cols in (["title", "seen_ts", "domain"], ["title", "domain", "url"], ["title", "sourcecountry"]):
+        want = sorted(whole.select(*cols).collect(), key=str)
+        got = sorted(A.title_dedup(arts, columns=cols).collect(), key=str)
+        assert got == want, cols

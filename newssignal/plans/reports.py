@@ -18,7 +18,7 @@ from newssignal.functions.text import DEFAULT_KEYWORDS, matched_keywords, normal
 from newssignal.operators import articles as A
 from newssignal.operators.evaluate import CONFUSION_COLUMNS, confusion_counts
 from newssignal.operators.outlets import (
-    coverage_filter, daily_outlet_sentiment, hourly_outlet_sentiment, outlet_lifecycle, scored_prepared,
+    BUCKET_COLUMNS, coverage_filter, daily_outlet_sentiment, hourly_outlet_sentiment, outlet_lifecycle, scored_prepared,
 )
 from newssignal.operators.prices import hourly_bar_dedup, price_features
 from newssignal.operators.quantiles import exact_rank_value
@@ -305,28 +305,30 @@ def stratified_sample(prepared: DataFrame, fraction: float = 0.01, seed: int = 0
 # ----------------------------------------------------------------------------
 # Entry points over a folder of input tables.
 
-def _scored(t: Tables) -> DataFrame:
-    return scored_prepared(t.articles, t.lexicon)
+def _scored(t: Tables, columns: Sequence[str]) -> DataFrame:
+    """Scored prepared articles with only ``columns`` (plus ``sentiment``) kept."""
+    return scored_prepared(t.articles, t.lexicon, columns)
 
 
 def run_market_sentiment_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market_sentiment_index(_scored(Tables(spark, tables_dir)))
+    return market_sentiment_index(_scored(Tables(spark, tables_dir), BUCKET_COLUMNS))
 
 
 def run_sentiment_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sentiment_by_country(_scored(Tables(spark, tables_dir)))
+    return sentiment_by_country(_scored(Tables(spark, tables_dir), ["title", "seen_ts", "sourcecountry"]))
 
 
 def run_outlet_monthly_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return outlet_monthly_tone(_scored(Tables(spark, tables_dir)))
+    return outlet_monthly_tone(_scored(Tables(spark, tables_dir), BUCKET_COLUMNS))
 
 
 def run_keyword_daily_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    return keyword_daily_counts(A.prepared_articles(Tables(spark, tables_dir).articles), keywords)
+    prepared = A.prepared_articles(Tables(spark, tables_dir).articles, columns=BUCKET_COLUMNS)
+    return keyword_daily_counts(prepared, keywords)
 
 
 def run_hourly_news_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_news_profile(A.prepared_articles(Tables(spark, tables_dir).articles))
+    return hourly_news_profile(A.prepared_articles(Tables(spark, tables_dir).articles, columns=["seen_ts", "domain"]))
 
 
 def run_syndication_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,12 +369,12 @@ def run_hourly_sentiment_reaction(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_sentiment_return_lag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return sentiment_return_lag_correlation(market_sentiment_index(_scored(t)), t.bars_daily)
+    return sentiment_return_lag_correlation(market_sentiment_index(_scored(t, BUCKET_COLUMNS)), t.bars_daily)
 
 
 def run_event_study_returns(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return event_study_returns(market_sentiment_index(_scored(t)), t.bars_daily, threshold)
+    return event_study_returns(market_sentiment_index(_scored(t, BUCKET_COLUMNS)), t.bars_daily, threshold)
 
 
 def run_walk_forward_scorecard(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -385,7 +387,7 @@ def run_approx_outlet_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_approx_sentiment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_sentiment_quantiles(_scored(Tables(spark, tables_dir)))
+    return approx_sentiment_quantiles(_scored(Tables(spark, tables_dir), BUCKET_COLUMNS))
 
 
 def run_stratified_article_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
@@ -541,7 +543,7 @@ def headline_rule_impact(scored_prepared: DataFrame, lexicon: DataFrame, modifie
 
 def run_headline_rule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return headline_rule_impact(_scored(t), t.lexicon, t.modifiers)
+    return headline_rule_impact(_scored(t, BUCKET_COLUMNS), t.lexicon, t.modifiers)
 
 _MARKET_MEAN_CTE = """
 market AS (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from newssignal.functions.text import DEFAULT_KEYWORDS
 from newssignal.functions.times import unit_interval
 from newssignal.operators import articles as A
-from newssignal.operators.outlets import bucket_sentiment
+from newssignal.operators.outlets import BUCKET_COLUMNS, bucket_sentiment
 from newssignal.operators.sentiment import with_base_sentiment
 from newssignal.session import fresh_folder, storage_root
 from newssignal.sources import storage
@@ -106,13 +106,13 @@ def upsert_outlet_days(spark: SparkSession, path: str, previous: DataFrame, batc
     batch_rows = A.language_filter(A.valid_seen(batch))
     batch_titles = batch_rows.select("title").distinct()
     new_keys = batch_rows.select(F.to_date("seen_ts").alias("date"), "domain")
-    prev_winners = A.prepared_articles(previous)
+    prev_winners = A.prepared_articles(previous, columns=BUCKET_COLUMNS)
     old_keys = prev_winners.join(
         batch_titles, prev_winners["title"].eqNullSafe(batch_titles["title"]), "left_semi"
     ).select(F.to_date("seen_ts").alias("date"), "domain")
     touched = new_keys.unionByName(old_keys).distinct().checkpoint()
 
-    prepared_all = A.prepared_articles(previous.unionByName(batch)).withColumn("date", F.to_date("seen_ts"))
+    prepared_all = A.prepared_articles(previous.unionByName(batch), columns=BUCKET_COLUMNS).withColumn("date", F.to_date("seen_ts"))
     in_touched = prepared_all.join(touched, ["date", "domain"], "left_semi").drop("date")
     recomputed = bucket_sentiment(with_base_sentiment(in_touched, lexicon), "day")
 

@@ -1,11 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with its own id
-as label; each round a node takes the smallest label among itself and its
-neighbours, then the label of its label (which halves path lengths). Labels
-only decrease and never leave a component, so the fixpoint labels every node
-with the smallest node id of its component. Each round is a join and a
-map-side-combined ``min`` aggregation; the labels are checkpointed every round
+Two steps alternate: every node hands its larger neighbours to its smallest
+neighbour, then its smaller ones. Components keep their nodes and turn into stars
+around their smallest node; the number of rounds grows with the logarithm of a
+path's length, whatever the order of its ids. Each step is a map-side-combined
+``min`` and a join whose other side has one row per node, so the planner can split
+the rows of a node with very many neighbours. The edges are checkpointed every round
 to keep the lineage (and recovery after executor loss) short.
 
 ``shared_item_forest`` builds the edges for graphs whose links are "at least m
@@ -24,32 +24,47 @@ from pyspark.sql import functions as F
 
 from newssignal.session import storage_root
 
-MAX_ROUNDS = 100
+
+def _star_round(edges: DataFrame) -> DataFrame:
+    """One round of both steps over distinct edges (a, b) with a > b."""
+    ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nearest = ends.groupBy("a").agg(F.min("b").alias("low")).select(
+        F.col("a").alias("b"), F.least("a", "low").alias("low")
+    )
+    outer = edges.join(nearest, "b").select("a", F.col("low").alias("b")).distinct()
+    lowest = outer.groupBy("a").agg(F.min("b").alias("low"))
+    inner = outer.join(lowest, "a").where(F.col("b") > F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return inner.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component): component is the smallest node of each node's component."""
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component): component is the smallest node of each node's component.
+
+    Edges with a null end are ignored; a node whose only edge leads to itself is its own component.
+    """
     storage_root(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b").groupBy("a").agg(
-            F.min("lb").alias("nl")
-        )
-        step = labels.join(nbr, labels["node"] == nbr["a"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        hop = step.alias("x").join(step.alias("y"), F.col("x.label") == F.col("y.node"), "left").select(
-            F.col("x.node").alias("node"),
-            F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"),
-        ).checkpoint()
-        changed = hop.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = hop
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    given = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    ends = given.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().checkpoint()
+    links = ends.where(F.col("a") > F.col("b"))
+    state = None
+    while True:
+        links = _star_round(links).checkpoint()
+        # an unchanged edge set has an unchanged number of edges and sum of hashes
+        now = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        ).first()
+        if now == state:
+            break
+        state = now
+    roots = links.select("b").distinct().select(F.col("b").alias("a"), "b")
+    alone = ends.where(F.col("a") == F.col("b")).join(links, "a", "left_anti").join(
+        roots.select("a"), "a", "left_anti"
+    )
+    return links.unionByName(roots).unionByName(alone).select(
+        F.col("a").alias("node"), F.col("b").alias("component")
+    )
 
 
 # Nodes per block and carrier rows per task of the block-wise shared-item count;

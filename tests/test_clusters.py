@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from newssignal.operators import articles as A
+from newssignal.operators import graph
 from newssignal.operators.graph import connected_components
 from newssignal.plans.clusters import near_duplicate_titles, story_clusters, syndication_clusters
 from newssignal.plans.reports import normalized_title_dedup
@@ -46,6 +48,25 @@ def test_components_of_long_chain_and_star(spark):
     assert got == components(nodes, edges)
 
 
+def test_components_of_shuffled_chain_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    star_round = graph._star_round
+    monkeypatch.setattr(graph, "_star_round", lambda edges: rounds.append(1) or star_round(edges))
+    rising = list(range(600))
+    from_both_ends = [2 * min(i, 599 - i) + (i >= 300) for i in rising]
+    for ids in (random.Random(3).sample(rising, 600), from_both_ends):
+        rounds.clear()
+        chain = spark.createDataFrame(list(itertools.pairwise(ids)), "src long, dst long")
+        assert {(r.node, r.component) for r in connected_components(chain).collect()} == {(i, 0) for i in rising}
+        assert len(rounds) <= 20
+
+
+def test_components_ignore_null_ends_and_keep_lone_nodes(spark):
+    edges = spark.createDataFrame([(5, 5), (7, 8), (8, 7), (None, 3), (7, None)], "src long, dst long")
+    assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(5, 5), (7, 7), (8, 7)}
+    assert connected_components(edges.limit(0)).count() == 0
+
+
 def brute_pairs(norm_titles, threshold=0.8):
     sets = {t: frozenset(t.split(" ")) for t in norm_titles}
     sets = {t: s for t, s in sets.items() if len(s) >= 3}

@@ -170,7 +170,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int = B
     runs = repeated_windows(docs, window, block).groupBy("doc_id").agg(
         F.collect_set(F.struct("first", "count")).alias("repeats")
     )
-    texts = docs.select("doc_id", "text").join(runs, "doc_id", "left")
+    texts = docs.select("doc_id", "text").join(runs.hint("merge"), "doc_id", "left")
     return texts.select("doc_id", kept_words(F.col("text"), F.col("repeats"), window).alias("k")).select("doc_id", "k.*")
 
 

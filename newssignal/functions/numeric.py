@@ -37,12 +37,14 @@ def accuracy(correct, total) -> Column:
 
 
 def pearson(x, y) -> Column:
-    """Pearson correlation as an aggregate; null when either side has zero variance.
+    """Pearson correlation as an aggregate; null when either side has one value only.
 
-    Built from the numerically stable population (co)variances; ``try_divide``
-    keeps a zero variance from raising under ANSI mode.
+    Built from the numerically stable population (co)variances. Their rounding can
+    leave a constant series a tiny variance, so the smallest and largest value decide.
     """
     x, y = _col(x), _col(y)
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     denom = F.sqrt(F.var_pop(x) * F.var_pop(y))
     r = F.try_divide(F.covar_pop(x, y), F.when(denom > 0, denom))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & r.isNotNull()
+    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

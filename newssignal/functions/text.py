@@ -64,7 +64,7 @@ def matches_any(text, keywords: Sequence[str]) -> Column:
 
 def matched_keywords(text, keywords: Sequence[str]) -> Column:
     """Array of the phrases (as given) that the text holds as whole words."""
-    keywords = list(keywords or [])
+    keywords = [keywords] if isinstance(keywords, str) else list(keywords or [])
     if not keywords:
         raise ValueError("keywords must not be empty")
     t = F.lower(_col(text))

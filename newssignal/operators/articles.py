@@ -66,6 +66,15 @@ def keyword_filter(articles: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWOR
     return articles.where(matches_any(column, keywords))
 
 
+def seen_text_between(start, end):
+    """Whether the text of the seen time lies in [start, end): a filter that the Parquet scan can apply.
+
+    The text sorts like the time it stands for. Malformed text may pass, so the parsed time decides.
+    """
+    form = "yyyyMMdd'T'HHmmss'Z'"
+    return (F.col("seendate") >= F.date_format(start, form)) & (F.col("seendate") < F.date_format(end, form))
+
+
 def time_range_filter(articles: DataFrame, as_of, unit: str = "day", n: int | None = None) -> DataFrame:
     """Rows seen in the ``n`` whole units before ``as_of`` (its partial unit excluded).
 
@@ -77,6 +86,8 @@ def time_range_filter(articles: DataFrame, as_of, unit: str = "day", n: int | No
     df = articles if "seen_ts" in articles.columns else with_seen_ts(articles)
     end = F.date_trunc(unit, F.lit(as_of).cast("timestamp"))
     start = end - unit_interval(unit, n)
+    if "seendate" in df.columns:
+        df = df.where(seen_text_between(start, end))
     return df.where((F.col("seen_ts") >= start) & (F.col("seen_ts") < end))
 
 

@@ -93,13 +93,13 @@ def outlet_pivot(buckets: DataFrame, names: Sequence[str], index: str = "date",
     """One row per index value with a bucket of a named outlet; one zero-filled column per name."""
     names = list(names)
     rows = buckets.where(F.col("domain").isin(names)) if names else buckets.limit(0)
-    pivoted = rows.groupBy(index).pivot("domain", names).agg(F.sum(value))
     if not names:
-        return pivoted
-    # Domains contain dots, so each column is referenced with backticks.
-    return pivoted.select(
-        index, *[F.coalesce(F.col(f"`{n}`").cast("double"), F.lit(0.0)).alias(n) for n in names]
-    )
+        return rows.select(index).distinct()
+    # One sum per name: a pivot's columns couldn't be told apart when names differ only in case.
+    return rows.groupBy(index).agg(*[
+        F.coalesce(F.sum(F.when(F.col("domain") == n, F.col(value))).cast("double"), F.lit(0.0)).alias(n)
+        for n in names
+    ])
 
 
 def coverage_filter(buckets: DataFrame, share: float = 0.7) -> DataFrame:

@@ -38,7 +38,8 @@ def run_hourly_bar_dedup(spark: SparkSession, tables_dir: str, out_dir: str | No
     bars = P.hourly_bar_dedup(Tables(spark, tables_dir).bars_hourly)
     path = out_dir if out_dir is not None else fresh_folder(spark, "hourly_bars")
     writers.write_parquet(bars.repartition("symbol").sortWithinPartitions("open_time"), path, ["symbol"])
-    cleaned = spark.read.parquet(path)
+    # the declared schema keeps a symbol such as 0005 from being read as a number
+    cleaned = spark.read.schema(bars.schema).parquet(path)
     return cleaned.select("symbol", "open_time", "open", "close", "volume").orderBy("symbol", "open_time")
 
 

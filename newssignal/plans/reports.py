@@ -537,7 +537,7 @@ def headline_rule_impact(scored_prepared: DataFrame, lexicon: DataFrame, modifie
         F.count(F.lit(1)).alias("articles"),
         F.avg(F.col("sentiment").cast("double")).alias("mean_base"),
         F.avg(F.col("rule").cast("double")).alias("mean_rule"),
-        (F.count_if(flipped) / F.count("sentiment")).alias("sign_change_share"),
+        F.try_divide(F.count_if(flipped), F.count("sentiment")).alias("sign_change_share"),
     )
 
 

@@ -29,11 +29,15 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
-# A complete object ends with '}' followed only by white space.
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
+# A body is one object and nothing else exactly when it can stand as a value inside another object.
+_WRAPPED_SCHEMA = T.StructType([
+    T.StructField("body", T.StructType([])), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType()),
+])
+_NAMES_ARTICLES = r'(?<!\\)"articles"[ \t\n\r]*:'
 
 REJECT_NOT_JSON = "not_a_json_object"
 REJECT_TRAILING = "trailing_text"
+REJECT_ARTICLES = "articles_not_an_array_of_objects"
 
 
 def parsed_bodies(responses: DataFrame) -> DataFrame:
@@ -41,8 +45,16 @@ def parsed_bodies(responses: DataFrame) -> DataFrame:
     p = F.from_json("body", BODY_SCHEMA, JSON_OPTIONS)
     df = responses.withColumn("_p", p)
     corrupt = F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull()
-    trailing = ~F.col("body").rlike(_ENDS_AS_OBJECT)
-    reason = F.when(corrupt, F.lit(REJECT_NOT_JSON)).when(trailing, F.lit(REJECT_TRAILING))
+    wrapped = F.from_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":1}')), _WRAPPED_SCHEMA, JSON_OPTIONS)
+    trailing = wrapped[_CORRUPT].isNotNull() | wrapped["end"].isNull()
+    articles = F.col("_p.articles")
+    no_objects = F.when(articles.isNull(), F.col("body").rlike(_NAMES_ARTICLES)).otherwise(
+        F.exists(articles, lambda a: a.isNull())
+    )
+    reason = (
+        F.when(corrupt, F.lit(REJECT_NOT_JSON)).when(trailing, F.lit(REJECT_TRAILING))
+        .when(no_objects, F.lit(REJECT_ARTICLES))
+    )
     return (
         df.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())

@@ -27,11 +27,11 @@ TITLE_TABLE_COLUMNS = ARTICLE_COLUMNS + ["seen_ts"]
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one input table from ``tables_dir`` (files named ``<name>*.parquet``)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream one input table from ``tables_dir``: files or folders named ``<name>*.parquet``."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

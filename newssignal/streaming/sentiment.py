@@ -26,16 +26,17 @@ DEFAULT_LATENESS_HOURS = 48
 
 def _fingerprint():
     """A collision-resistant identity of a whole article row, for exact-repeat detection."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in ARTICLE_COLUMNS])), 256)
+    # JSON keeps milliseconds only, so the arrival time goes in as a number
+    fields = [F.unix_micros(c).alias(c) if c == "fetched_at" else F.col(c) for c in ARTICLE_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
 
 
 def hourly_batch(batch: DataFrame, epoch: int, root: str, lexicon: DataFrame,
                  lateness_hours: int = DEFAULT_LATENESS_HOURS) -> None:
-    """Split off late rows, drop repeats, add partial hour sums and finalise closed hours.
+    """Split off late rows, drop repeats and add partial hour sums.
 
-    An hour H closes when the latest arrival time seen so far passes
-    H + 1 hour + lateness: no row for H can be kept after that, so its total is
-    written once to the final table.
+    A row is late when it was fetched more than the limit after its hour H ended. That
+    depends on the row alone, so files may come in any order.
     """
     spark = batch.sparkSession
     rows = A.language_filter(A.valid_seen(batch)).withColumn("hour", F.date_trunc("hour", "seen_ts"))
@@ -47,6 +48,9 @@ def hourly_batch(batch: DataFrame, epoch: int, root: str, lexicon: DataFrame,
         kept = kept.dropDuplicates(["fp"])
         seen = earlier_epochs(spark, f"{root}/seen", epoch)
         if seen is not None:
+            # a repeat has the same hour, so only the batch's span of hours is read
+            span = rows.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+            seen = seen.where(F.col("hour").between(F.lit(span["first"]), F.lit(span["last"])))
             kept = kept.join(seen.select("fp"), "fp", "left_anti")
         kept = kept.persist()
         _write_epoch(kept.select("hour", "fp"), f"{root}/seen", epoch)
@@ -58,42 +62,39 @@ def hourly_batch(batch: DataFrame, epoch: int, root: str, lexicon: DataFrame,
         progress = batch.agg(F.max("fetched_at").alias("max_fetched"))
         _write_epoch(progress, f"{root}/progress", epoch)
         kept.unpersist()
-        _finalise(spark, root, epoch, lateness_hours)
     finally:
         rows.unpersist()
 
 
-def _finalise(spark: SparkSession, root: str, epoch: int, lateness_hours: int, flush: bool = False) -> None:
-    partials = read_epochs(spark, f"{root}/partials")
-    final = earlier_epochs(spark, f"{root}/final", epoch + (1 if flush else 0))
-    sums = partials.groupBy("date", "domain").agg(
+def hourly_totals(spark: SparkSession, root: str, lateness_hours: int, every_hour: bool = False) -> DataFrame:
+    """Totals of the hours for which the latest fetch is past the limit, or of ``every_hour``.
+
+    They are summed from the partial sums when read, so a row whose file came late counts as well.
+    """
+    sums = read_epochs(spark, f"{root}/partials").groupBy("date", "domain").agg(
         F.sum("count").alias("count"), F.sum("total").cast("double").alias("daily_sentiment")
     )
-    if not flush:
-        horizon = read_epochs(spark, f"{root}/progress").agg(F.max("max_fetched")).scalar()
-        sums = sums.where(F.col("date") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS") < horizon)
-    if final is not None:
-        sums = sums.join(final.select("date", "domain"), ["date", "domain"], "left_anti")
-    _write_epoch(sums, f"{root}/final", epoch + (1 if flush else 0))
+    if every_hour:
+        return sums
+    latest = read_epochs(spark, f"{root}/progress").agg(F.max("max_fetched")).first()[0]
+    return sums.where(F.col("date") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS") < F.lit(latest))
 
 
 def streaming_hourly_outlet_sentiment(spark: SparkSession, tables_dir: str, root: str, lexicon: DataFrame,
                                       lateness_hours: int = DEFAULT_LATENESS_HOURS, once: bool = False,
                                       max_files: int | None = None, flush: bool = True) -> DataFrame:
-    """Per-hour outlet counts and tone sums, each hour emitted once it can no longer change.
+    """Per-hour outlet counts and tone sums, for hours past the lateness limit.
 
     With ``flush`` the hours still open when the available input ends are
-    emitted too, giving the totals after the whole table has streamed.
+    returned too, giving the totals after the whole table has streamed.
     """
     run_batches(
         table_stream(spark, tables_dir, "articles", max_files),
         lambda b, e: hourly_batch(b, e, root, lexicon, lateness_hours),
         f"{root}/checkpoint", once,
     )
-    if flush:
-        last = spark.read.parquet(f"{root}/progress").agg(F.max("epoch")).first()[0]
-        _finalise(spark, root, int(last), lateness_hours, flush=True)
-    return read_epochs(spark, f"{root}/final").select("date", "domain", "count", "daily_sentiment")
+    totals = hourly_totals(spark, root, lateness_hours, every_hour=flush)
+    return totals.select("date", "domain", "count", "daily_sentiment")
 
 
 def morning_batch(batch: DataFrame, epoch: int, root: str, lexicon: DataFrame, outlets: Sequence[str],

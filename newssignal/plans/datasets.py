@@ -47,7 +47,7 @@ def article_dataset(articles: DataFrame, as_of, n: int, unit: str = "day",
         raise ValueError("keywords must not be empty")
     end = F.date_trunc(unit, _as_timestamp(as_of))
     start = end - unit_interval(unit, n)
-    rows = A.valid_seen(articles).where((F.col("seen_ts") >= start) & (F.col("seen_ts") < end))
+    rows = A.valid_seen(articles.where(A.seen_text_between(start, end))).where((F.col("seen_ts") >= start) & (F.col("seen_ts") < end))
     rows = A.keyword_filter(rows, keywords)
     if theme is not None:
         rows = rows.where(F.col("theme") == F.lit(theme))

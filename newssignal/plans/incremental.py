@@ -10,6 +10,7 @@ executor recomputes from the checkpoint rather than from a half-written table).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +100,9 @@ def upsert_outlet_days(spark: SparkSession, path: str, previous: DataFrame, batc
     copy after the batch is either its previous winner or one of its batch rows,
     so the touched outlet-days are those of the batch's valid English rows plus
     those holding the previous winner of any batch title. They are recomputed
-    from all rows with the usual preparation; outlet-days left with no article
-    are written as count-0 markers, which ``read_outlet_days`` hides, until their
-    date partition is next rewritten.
+    from all rows with the usual preparation; outlet-days left with no article go.
+    Only a date that has lost all its rows keeps one marker with count 0, which
+    ``read_outlet_days`` hides, because an empty partition would not be overwritten.
     """
     batch_rows = A.language_filter(A.valid_seen(batch))
     batch_titles = batch_rows.select("title").distinct()
@@ -119,11 +120,13 @@ def upsert_outlet_days(spark: SparkSession, path: str, previous: DataFrame, batc
     stored = spark.read.parquet(path)
     stored_part = stored.join(touched.select("date").distinct(), "date", "left_semi")
     keep = stored_part.join(touched, ["date", "domain"], "left_anti").where(F.col("count") > 0)
-    deleted = touched.join(recomputed, ["date", "domain"], "left_anti").select(
+    deleted = touched.join(recomputed, ["date", "domain"], "left_anti")
+    cols = ["date", "domain", "count", "daily_sentiment"]
+    live = keep.select(*cols).unionByName(recomputed.select(*cols)).checkpoint()
+    emptied = deleted.join(live, "date", "left_anti").groupBy("date").agg(F.min("domain").alias("domain")).select(
         "date", "domain", F.lit(0).cast("bigint").alias("count"), F.lit(0.0).alias("daily_sentiment")
     )
-    cols = ["date", "domain", "count", "daily_sentiment"]
-    new_part = keep.select(*cols).unionByName(recomputed.select(*cols)).unionByName(deleted).checkpoint()
+    new_part = live.unionByName(emptied).checkpoint()
     stats = {"touched": touched.count(), "deleted": deleted.count()}
     _dynamic_overwrite(new_part, path, ["date"])
     return stats
@@ -166,18 +169,21 @@ def resumable_daily_backfill(spark: SparkSession, articles: DataFrame, out_root:
         raise ValueError("keywords must not be empty")
     end = dt.datetime.fromisoformat(str(as_of)).replace(hour=0, minute=0, second=0, microsecond=0)
     first = end - dt.timedelta(days=days)
-    jobs = 0
+    # other settings select other rows, so each set of them has folders of its own
+    settings = hashlib.sha256(repr((sorted(keywords), theme, cap)).encode()).hexdigest()[:16]
+    jobs, folders = 0, []
     for i in range(0, days, slices_per_job):
         lo = first + dt.timedelta(days=i)
         hi = min(lo + dt.timedelta(days=slices_per_job), end)
-        folder = f"{out_root}/slices/group={lo:%Y%m%d}-{hi:%Y%m%d}"
+        folder = f"{out_root}/slices-{settings}/group={lo:%Y%m%d}-{hi:%Y%m%d}"
+        folders.append(folder)
         if storage.committed(spark, folder):
             continue
         if max_jobs is not None and jobs >= max_jobs:
             return None
         _slice_rows(articles, lo, hi, keywords, theme, cap).write.mode("overwrite").parquet(folder)
         jobs += 1
-    stored = spark.read.schema(_slice_schema(articles)).parquet(f"{out_root}/slices/group=*")
+    stored = spark.read.schema(_slice_schema(articles)).parquet(*folders)
     return A.title_dedup(stored).select(*ARTICLE_COLUMNS, "seen_ts", "slice_start")
 
 

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newssignal.llm.tables import read_table, stored
+from newssignal.llm.tables import read_table
+from newssignal.session import stored
 
 TURN_START = "<|{role}|>\n"
 TURN_END = "\n<|end|>\n"

@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newssignal.llm.tables import read_table, stored
+from newssignal.llm.tables import read_table
+from newssignal.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 TURNS = 3

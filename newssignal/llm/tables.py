@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newssignal.session import fresh_folder
-
 # Largest piece of an Arrow batch that a task works on at once.
 SLICE_BYTES = 8 << 20
 
@@ -20,17 +18,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a result to the shared folder and read it back.
-
-    This cuts the lineage: later jobs reread the files, and a lost executor costs
-    only the tasks it was running.
-    """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sample_ids(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` distinct keys, the ones with the smallest hashes: the same set on every run."""
     ids = df.select(key).where(F.col(key).isNotNull()).distinct()

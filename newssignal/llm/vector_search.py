@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newssignal.llm.tables import read_table, stored
+from newssignal.llm.tables import read_table
+from newssignal.session import stored
 
 SCALE = 256
 QUERY_EVERY = 50

@@ -13,83 +13,63 @@ text, and repeated rows are all written.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from newssignal.llm.tables import read_table, slices, tokenizer_file
 from newssignal.session import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-# Distinct words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 400_000
-# Words up to this length are remembered; longer ones are encoded each time.
-CACHED_LENGTH = 64
 
+# How byte-level vocabularies of this kind split text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words it has seen.
 
-    A byte-level tokenizer always starts a new token group at a space that a
-    visible character follows. Cut there, the parts give the same ids as the text.
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in the tokenizer file: printable ones for themselves."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class TextEncoder:
+    """Gives the ids of a byte-level BPE tokenizer file, several times faster than its own library.
+
+    The ids of such a file rise in merge order, so they serve as the merge ranks.
+    Special tokens are ordinary text.
     """
 
     def __init__(self, tokenizer: bytes):
-        self.tokenizer = Tokenizer.from_str(tokenizer.decode())
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(parts, add_special_tokens=False)
-        return [np.array(e.ids, "<i4").tobytes() for e in found]
-
-    @staticmethod
-    def parts(text: str) -> list[str]:
-        """The text cut before each space that a visible character follows."""
-        first, *rest = text.split(" ")
-        if all(rest) and not any(map(str.isspace, {p[0] for p in rest})):
-            return [first, *[" " + p for p in rest]]
-        out = [first]
-        for p in rest:
-            if p and not p[0].isspace():
-                out.append(" " + p)
-            else:
-                out[-1] += " " + p
-        return out
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as packed little-endian 32-bit integers."""
-        cut = [self.parts(t) for t in texts]
-        new = list({p for parts in cut for p in parts} - self.known.keys())
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list({p for parts in cut for p in parts})
-        ids = dict(zip(new, self._ids(new), strict=True))
-        self.known.update(ids)
-        out = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
-        for p in new:
-            if len(p) > CACHED_LENGTH:
-                del self.known[p]
-        return out
+        file, letters = json.loads(tokenizer), _byte_letters()
+        special = {token["content"] for token in file["added_tokens"]}
+        ranks = {
+            bytes(letters[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special
+        }
+        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text, without an end id."""
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
 
 
 def _encode_shard(tokenizer: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([END_ID], "<i4").tobytes()
+        encoder, shard, start = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            coded = [ids + end for ids in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
-            offsets = np.concatenate(([0], np.cumsum([len(c) // 4 for c in coded])))
+            coded = [np.append(encoder.encode(t or ""), END_ID) for t in batch["text"].to_pylist()]
+            offsets = np.concatenate(([0], np.cumsum([len(c) for c in coded])))
             ids = pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4"))
+                pa.array(offsets, pa.int32()), pa.array(np.concatenate(coded).astype(np.int32))
             )
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.full(len(coded), shard, np.int32)), pa.array(start + offsets[:-1]), ids],

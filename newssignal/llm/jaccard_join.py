@@ -243,7 +243,8 @@ def _link_regions(members: DataFrame, texts: DataFrame, n: int, percent: int, pa
     placed = stored(sized.select("region", "doc_id", "pivot", "parts", part.alias("part")), "regions")
 
     def links(rows: DataFrame, *key: str) -> DataFrame:
-        return rows.join(texts, "doc_id").groupBy("region", *key).applyInArrow(
+        # a merge join at every size: a broadcast of few members would only suit small inputs
+        return rows.hint("merge").join(texts, "doc_id").groupBy("region", *key).applyInArrow(
             _link_part(n, percent), "src long, dst long"
         )
 

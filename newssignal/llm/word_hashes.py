@@ -9,6 +9,10 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
 
+def _salt(number: int) -> np.uint64:
+    return np.uint64(number * int(_ODD) % 2**64)
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
@@ -21,18 +25,24 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Fingerprint of each run of ``length`` hashes, built from runs of doubling lengths."""
-    if len(hashes) < length:
+    """Fingerprint of each run of ``length`` hashes, built from runs of doubling lengths.
+
+    A run's first part is mixed before its last is added, with a constant of its own
+    for every join, so that the order of the words matters.
+    """
+    count = len(hashes) - length + 1
+    if count < 1:
         return hashes[:0]
     total, covered, part, size = None, 0, hashes, 1
-    while True:
+    while covered < length:
         if length & size:
-            total = part if total is None else mix(total[: len(hashes)] + _ODD)[: max(len(part) - covered, 0)] + part[covered:]
+            last = part[covered: covered + count]
+            total = last if total is None else mix(total + _salt(2 * size + 1)) + last
             covered += size
-        if covered == length:
-            return total[: len(hashes) - length + 1]
-        part = mix(part[:-size] + _ODD) + part[size:]
-        size *= 2
+        if covered < length:
+            part = mix(part[:-size] + _salt(2 * size)) + part[size:]
+            size *= 2
+    return total
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -45,7 +45,7 @@ from newssignal.session import stored
 WORDS = 3
 PERCENT = 90
 # Documents that one task compares at a time.
-PART_ROWS = 2_000
+PART_ROWS = 1_000
 
 # Set sizes of one level differ by less than this factor; a link never spans more than two levels.
 _LEVEL_GROWTH = {True: 1.3, False: 1.6}

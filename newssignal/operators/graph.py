@@ -11,6 +11,7 @@ to keep the lineage (and recovery after executor loss) short.
 ``shared_item_forest`` builds the edges for graphs whose links are "at least m
 shared items" without listing every pair of carriers of an item: it counts
 shared items block pair by block pair and keeps a spanning forest of each.
+``shared_item_counts`` returns those counts themselves.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 # Nodes per block and carrier rows per task of the block-wise shared-item count;
 # a task's count matrix is at most BLOCK_NODES x BLOCK_NODES.
 BLOCK_NODES = 2048
-BLOCK_ROWS = 4_000_000
+BLOCK_ROWS = 1_000_000
 # Cross pairs enumerated per numpy step inside one task.
 PAIRS_PER_STEP = 8_000_000
 
@@ -121,10 +122,10 @@ def _shared_counts(pdf: pd.DataFrame, bi: int, bj: int):
     return names_i, names_j, counts
 
 
-def _block_links(min_shared: int):
+def _block_links(min_shared: int, forest: bool):
     def links(pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = int(pdf["bi"].iat[0]), int(pdf["bj"].iat[0])
-        whole = int(pdf["chunks"].iat[0]) == 1
+        whole = forest and int(pdf["chunks"].iat[0]) == 1
         names_i, names_j, counts = _shared_counts(pdf, bi, bj)
         n_i, n_j = len(names_i), len(names_j)
         # a task that sees only a slice of the items reports its partial counts;
@@ -152,26 +153,23 @@ def _block_links(min_shared: int):
     return links
 
 
-def shared_item_forest(carriers: DataFrame, min_shared: int, item: str = "item", node: str = "node",
-                       block_nodes: int = BLOCK_NODES, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """(src, dst): edges with the connectivity of the graph linking nodes that share >= min_shared items.
+def _shared_items(carriers: DataFrame, min_shared: int, forest: bool, item: str, node: str,
+                  block_nodes: int, block_rows: int) -> DataFrame:
+    """(src, dst, shared) from all block pairs, partial counts summed.
 
-    ``carriers`` holds distinct (item, node) rows. Nodes are hashed into blocks;
-    every carrier row is routed to the block pairs its item touches, so an item
-    carried by k nodes costs k * min(k, blocks) routed rows instead of k^2 pairs.
-    Each block pair counts shared items for all its node pairs at once in numpy
-    (a sparse product of the two blocks' incidence), keeps the pairs at or over
-    the threshold and emits only a star per local component, never the pairs.
-    A block pair with more rows than one task should hold (a node carrying a
-    large share of all items) is split by item hash into several tasks; those
-    emit partial counts per node pair, bounded by the block sizes, which are
-    summed before the threshold is applied.
+    Nodes are hashed into blocks; every carrier row is routed to the block pairs its
+    item touches, so an item carried by k nodes costs k * min(k, blocks) routed rows
+    instead of k^2 pairs. Each block pair counts shared items for all its node pairs
+    at once in numpy (a sparse product of the two blocks' incidence). A block pair
+    with more rows than one task should hold (a node carrying a large share of all
+    items) is split by item hash into several tasks; those emit partial counts per
+    node pair, bounded by the block sizes.
     """
     spark = carriers.sparkSession
     c = carriers.select(F.col(item).alias("item"), F.col(node).alias("node"))
     stats = c.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("node").alias("nodes")).first()
     if not stats["rows"]:
-        return spark.createDataFrame([], "src string, dst string")
+        return spark.createDataFrame([], "src string, dst string, shared long")
     blocks = max(1, math.ceil(stats["nodes"] / block_nodes), math.ceil(stats["rows"] / block_rows))
     blocks = min(blocks, stats["nodes"])
     c = c.withColumn("blk", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
@@ -193,10 +191,27 @@ def shared_item_forest(carriers: DataFrame, min_shared: int, item: str = "item",
         .withColumn("chunk", F.pmod(F.xxhash64("item", F.lit("chunk")), F.col("chunks")).cast("int"))
     )
     links = routed.groupBy("bi", "bj", "chunk").applyInPandas(
-        _block_links(min_shared), "src string, dst string, shared long"
-    )
-    # a forest edge's node pair belongs to one unsplit block pair, so it never meets partial counts
-    return (
-        links.groupBy("src", "dst").agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared).select("src", "dst")
+        _block_links(min_shared, forest), "src string, dst string, shared long"
     )
+    return links.groupBy("src", "dst").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
+
+
+def shared_item_forest(carriers: DataFrame, min_shared: int, item: str = "item", node: str = "node",
+                       block_nodes: int = BLOCK_NODES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(src, dst): edges with the connectivity of the graph linking nodes that share >= min_shared items.
+
+    ``carriers`` holds distinct (item, node) rows. An unsplit block pair emits only a
+    star per local component, never its pairs. Such an edge's node pair belongs to one
+    block pair, so it never meets partial counts.
+    """
+    return _shared_items(carriers, min_shared, True, item, node, block_nodes, block_rows).select("src", "dst")
+
+
+def shared_item_counts(carriers: DataFrame, min_shared: int = 1, item: str = "item", node: str = "node",
+                       block_nodes: int = BLOCK_NODES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(src, dst, shared): nodes with src < dst that share at least ``min_shared`` items, and how many.
+
+    ``carriers`` holds distinct (item, node) rows.
+    """
+    found = _shared_items(carriers, min_shared, False, item, node, block_nodes, block_rows)
+    return found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), "shared")

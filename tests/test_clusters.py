@@ -7,14 +7,19 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from newssignal.operators import articles as A
 from newssignal.operators import graph
 from newssignal.operators.graph import connected_components
-from newssignal.plans.clusters import near_duplicate_titles, story_clusters, syndication_clusters
+from newssignal.operators.similarity import jaccard_pairs
+from newssignal.plans.clusters import (
+    SYNDICATION_PAIR_COUNTS_SQL, near_duplicate_titles, run_syndication_pair_counts, story_clusters, syndication_clusters,
+)
 from newssignal.plans.reports import normalized_title_dedup
 from newssignal.sources.tables import Tables
+from tests.reference import assert_same
 
 
 def components(nodes, edges):
@@ -89,6 +94,24 @@ def test_near_duplicates_exact(spark, data_root):
     assert len(want) > 0
 
 
+def test_similar_sets_of_all_sizes_are_found(spark):
+    rng = random.Random(11)
+    sets = []
+    for size in (1, 2, 3, 4, 5, 9, 10, 32, 39, 40, 41, 50, 51, 90):
+        for _ in range(3):
+            base = rng.sample(range(120), size)
+            sets += [base, base[1:], base + [500 + size], [*base[:-1], 600 + size]]
+    words = {i: frozenset(f"w{x}" for x in s) for i, s in enumerate(sets) if s}
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in words.items()], "key int, words array<string>")
+    for threshold, num, den in ((0.8, 4, 5), (0.5, 1, 2), (0.3, 3, 10)):
+        want = {
+            (a, b) for a, b in itertools.combinations(sorted(words), 2)
+            if len(words[a] & words[b]) * den >= len(words[a] | words[b]) * num
+        }
+        got = [(r.key_a, r.key_b) for r in jaccard_pairs(table, threshold).collect()]
+        assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_story_clusters(spark, data_root):
     arts = Tables(spark, f"{data_root}/sf0.001").articles
     rows = {r.norm_title: r for r in normalized_title_dedup(arts).collect()}
@@ -133,6 +156,22 @@ def test_syndication_clusters(spark, data_root):
         assert r.shared_titles == len(shared)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pair_counts_match_reference(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert assert_same(run_syndication_pair_counts(spark, tables), tables, SYNDICATION_PAIR_COUNTS_SQL)
+
+
+def test_shared_item_counts_across_blocks(spark):
+    rng = random.Random(2)
+    held = {f"n{i:02d}": {0, *rng.sample(range(60), rng.randint(0, 40))} for i in range(20)}
+    carriers = spark.createDataFrame([(f"t{t}", n) for n, ts in held.items() for t in ts], "item string, node string")
+    for m, block_nodes, block_rows in ((1, 4, 10_000), (9, 1_000, 50), (1, 1_000, 1_000_000)):
+        got = graph.shared_item_counts(carriers, m, block_nodes=block_nodes, block_rows=block_rows).collect()
+        want = {(a, b, len(held[a] & held[b])) for a, b in itertools.combinations(sorted(held), 2)}
+        assert sorted(map(tuple, got)) == sorted(w for w in want if w[2] >= m)
+
+
 def test_shared_item_forest_across_blocks(spark):
     import random
 

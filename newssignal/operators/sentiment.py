@@ -40,22 +40,11 @@ def normalise(s):
     return F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4).cast(SCORE_TYPE)
 
 
-def title_token_rows(titles: DataFrame, text: str = "title") -> DataFrame:
-    """(title, pos, raw, token): one row per whitespace token of each distinct title."""
-    exploded = titles.select(
-        F.col(text).alias("title"),
-        F.posexplode(F.split(F.col(text), TOKEN_SPLIT)).alias("pos", "raw"),
-    )
-    stripped = F.regexp_replace("raw", EDGE_PUNCT, "")
-    return (
-        exploded.withColumn("raw", stripped)
-        .withColumn("token", F.lower("raw"))
-        .where(F.col("token") != "")
-    )
-
-
-def distinct_titles(articles: DataFrame, text: str = "title") -> DataFrame:
-    return articles.select(F.col(text).alias("title")).distinct()
+def title_token_rows(titles: DataFrame) -> DataFrame:
+    """(title, pos, raw, token): one row per token of each title; one without a token for a title that has none."""
+    stripped = F.transform(F.split("title", TOKEN_SPLIT), lambda raw: F.regexp_replace(raw, EDGE_PUNCT, ""))
+    exploded = titles.select("title", F.posexplode_outer(F.filter(stripped, lambda raw: raw != "")).alias("pos", "raw"))
+    return exploded.withColumn("token", F.lower("raw"))
 
 
 def base_scores(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -63,24 +52,12 @@ def base_scores(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Null titles score null; titles without a lexicon token score 0.
     """
-    titles = titles.select("title").distinct()
-    lex = broadcast_if_small(lexicon.select("token", "valence"))
-    sums = (
-        title_token_rows(titles)
-        .join(lex, "token")
-        .groupBy("title")
-        .agg(F.sum("valence").alias("s"))
-    )
-    s = F.coalesce(F.col("s"), F.lit(0.0))
-    return (
-        titles.join(sums, "title", "left")
-        .select("title", F.when(F.col("title").isNotNull(), normalise(s)).alias("sentiment"))
-    )
+    return with_base_sentiment_by_title(titles.select("title").distinct(), lexicon)
 
 
 def headline_base_sentiment(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Base score of every distinct headline in ``articles`` (all languages), as doubles."""
-    scores = base_scores(distinct_titles(articles), lexicon)
+    scores = base_scores(articles, lexicon)
     return scores.select("title", F.col("sentiment").cast("double").alias("sentiment"))
 
 
@@ -126,11 +103,10 @@ def rule_scores(titles: DataFrame, lexicon: DataFrame, modifiers: DataFrame) ->
     BUT_BEFORE and after it by BUT_AFTER. The title's sum then gains emphasis
     from "!" and "?" marks, and is normalised like the base score.
     """
-    titles = titles.select("title").distinct()
     lex = broadcast_if_small(lexicon.select("token", "valence"))
     mods = broadcast_if_small(modifiers.select("token", "kind"))
     toks = (
-        title_token_rows(titles)
+        title_token_rows(titles.select("title").distinct())
         .join(lex, "token", "left")
         .join(mods, "token", "left")
         .withColumn("is_caps", (F.col("raw") == F.upper("raw")) & (F.col("raw") != F.lower("raw")))
@@ -175,13 +151,10 @@ def rule_scores(titles: DataFrame, lexicon: DataFrame, modifiers: DataFrame) ->
     )
     emphasis = bangs * EXCLAMATION_INCREMENT + q_bonus
     s = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s)
-    return (
-        titles.join(sums, "title", "left")
-        .select("title", F.when(F.col("title").isNotNull(), normalise(s)).alias("sentiment"))
-    )
+    return sums.select("title", F.when(F.col("title").isNotNull(), normalise(s)).alias("sentiment"))
 
 
 def headline_sentiment(articles: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Rule-based score of every distinct headline in ``articles``, as doubles."""
-    scores = rule_scores(distinct_titles(articles), lexicon, modifiers)
+    scores = rule_scores(articles, lexicon, modifiers)
     return scores.select("title", F.col("sentiment").cast("double").alias("sentiment"))

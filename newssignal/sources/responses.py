@@ -9,7 +9,9 @@ rejected and listed with a reason instead of silently vanishing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,11 +87,24 @@ def rejected_bodies(responses: DataFrame) -> DataFrame:
     return parsed_bodies(responses).where(~F.col("accepted")).select("response_id", "reason", "body")
 
 
-def read_response_files(spark, path: str) -> DataFrame:
-    """Saved response bodies, one file per fetch, as (source_file, body).
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(source_file, response_id, body) of each ``<response_id>.json`` in a folder and its subfolders.
 
-    Each file is read whole (``wholetext``), so a body with line breaks stays one
-    row; the result feeds ``parsed_bodies`` like the responses table does.
+    Each file is read whole, so a body with line breaks stays one row. Spark doesn't open
+    empty files; they are added from its own list of the folder, as empty bodies. The
+    result feeds ``parsed_bodies`` like the responses table does.
     """
-    bodies = spark.read.text(path, wholetext=True)
-    return bodies.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body"))
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    filled = files.select(
+        F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("source_file"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+    listed = [(re.sub("^file:/+", "file:/", path),) for path in files.inputFiles() if path.endswith(".json")]
+    empty = spark.createDataFrame(listed, "source_file string").join(filled.select("source_file"), "source_file", "left_anti")
+    number = F.regexp_extract("source_file", r"([0-9]+)\.json$", 1).try_cast("long")
+    return filled.unionByName(empty.withColumn("body", F.lit(""))).select(
+        "source_file", number.alias("response_id"), "body"
+    )

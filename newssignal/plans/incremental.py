@@ -25,61 +25,64 @@ from newssignal.session import fresh_folder, storage_root
 from newssignal.sources import storage
 from newssignal.sources.tables import ARTICLE_COLUMNS, Tables
 
-# Title-unique datasets are stored in this many hash buckets of the title.
-TITLE_BUCKETS = 64
+# Title-unique datasets are stored in hash buckets of the title, each with about so many rows.
+ROWS_PER_BUCKET = 1_000_000
 MERGED_COLUMNS = ARTICLE_COLUMNS + ["seen_ts"]
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    spark = df.sparkSession
-    storage_root(spark)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def title_bucket(buckets: int = TITLE_BUCKETS):
-    return F.pmod(F.xxhash64(F.coalesce(F.col("title"), F.lit("\u0000"))), F.lit(buckets)).cast("int")
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows with ``buckets``, their number in the table, and the ``bucket`` of their title."""
+    bucket = F.pmod(F.xxhash64(F.coalesce(F.col("title"), F.lit("\u0000"))), F.lit(buckets)).cast("int")
+    return rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket)
 
 
-def write_title_table(prepared: DataFrame, path: str, buckets: int = TITLE_BUCKETS) -> None:
-    """Store a title-unique dataset partitioned by title bucket."""
-    out = prepared.select(*MERGED_COLUMNS).withColumn("bucket", title_bucket(buckets))
-    out.write.mode("overwrite").partitionBy("bucket").parquet(path)
+def write_title_table(prepared: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+    """Store a title-unique dataset in as many title buckets as its size needs."""
+    buckets = max(1, -(-prepared.count() // rows_per_bucket))
+    out = _with_bucket(prepared.select(*MERGED_COLUMNS), buckets)
+    out.repartition("bucket").write.mode("overwrite").partitionBy("buckets", "bucket").parquet(path)
 
 
 def read_title_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MERGED_COLUMNS)
 
 
-def merge_title_batch(spark: SparkSession, path: str, batch: DataFrame,
-                      buckets: int = TITLE_BUCKETS) -> dict[str, int]:
+def merge_title_batch(spark: SparkSession, path: str, batch: DataFrame) -> dict[str, int]:
     """Upsert a prepared batch into the stored title-unique table; each title keeps its earliest copy.
 
-    Only the title buckets that the batch touches are read and rewritten. Returns
-    the numbers of inserted and replaced titles; merging the same batch again
-    inserts and replaces nothing.
+    New titles are appended to their buckets. Only buckets in which the batch holds an
+    earlier copy of a stored title are rewritten, and they come first, so a run that was
+    stopped can be repeated. Returns the numbers of inserted and replaced titles; merging
+    the same batch again inserts and replaces nothing and writes no data.
     """
-    batch = batch.select(*MERGED_COLUMNS).withColumn("bucket", title_bucket(buckets))
-    batch = A.title_dedup(batch)
+    storage_root(spark)
     stored = spark.read.parquet(path)
-    touched = batch.select("bucket").distinct()
-    stored_touched = stored.join(touched, "bucket", "left_semi")
-    order = F.struct("seen_ts", "domain", "url", *[c for c in MERGED_COLUMNS if c not in ("seen_ts", "domain", "url", "title")])
-    b = batch.select("title", order.alias("b"))
-    s = stored_touched.select("title", order.alias("s"))
-    compared = b.join(s, b["title"].eqNullSafe(s["title"]), "left").select(b["title"], "b", "s")
-    changes = compared.agg(
-        F.count_if(F.col("s").isNull()).alias("inserted"),
-        F.count_if(F.col("s").isNotNull() & (F.col("b") < F.col("s"))).alias("replaced"),
+    first = stored.select("buckets").first()
+    batch = _with_bucket(A.title_dedup(batch.select(*MERGED_COLUMNS)), first["buckets"] if first else 1)
+    rest = [c for c in MERGED_COLUMNS if c not in ("seen_ts", "domain", "url", "title")]
+    order = F.struct("seen_ts", "domain", "url", *rest)
+    known = stored.select("bucket", F.col("title").alias("known_title"), order.alias("known"))
+    same = (F.col("b.bucket") == F.col("k.bucket")) & F.col("title").eqNullSafe(F.col("known_title"))
+    changes = (
+        batch.withColumn("copy", order).alias("b").join(known.alias("k"), same, "left")
+        .where(F.col("known").isNull() | (F.col("copy") < F.col("known")))
+        .select(*[f"b.{c}" for c in batch.columns], F.col("known").isNotNull().alias("replaces")).checkpoint()
     )
-    merged = A.title_dedup(stored_touched.unionByName(batch)).checkpoint()
-    counts = changes.first()
-    _dynamic_overwrite(merged, path, ["bucket"])
-    return {"inserted": int(counts["inserted"]), "replaced": int(counts["replaced"])}
+    counts = changes.agg(
+        F.count_if(~F.col("replaces")).alias("inserted"), F.count_if("replaces").alias("replaced")
+    ).first()
+    if counts["replaced"]:
+        earlier = changes.where("replaces").drop("replaces")
+        touched = stored.join(earlier.select("bucket").distinct(), "bucket", "left_semi").select(*earlier.columns)
+        _dynamic_overwrite(A.title_dedup(touched.unionByName(earlier)).checkpoint(), path, ["buckets", "bucket"])
+    if counts["inserted"]:
+        changes.where(~F.col("replaces")).drop("replaces").repartition("bucket").write.mode("append").partitionBy(
+            "buckets", "bucket").parquet(path)
+    return {"inserted": counts["inserted"], "replaced": counts["replaced"]}
 
 
 def write_outlet_days(outlet_days: DataFrame, path: str) -> None:

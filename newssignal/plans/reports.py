@@ -282,24 +282,33 @@ def approx_sentiment_quantiles(scored: DataFrame, accuracy: int = 10_000) -> Dat
     return out.select("domain", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+# The sample counts each outlet's draws in 2^10 ranges.
+DRAW_BITS, RANGE_BITS = 53, 10
+
+
 def stratified_sample(prepared: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
-    """About ``fraction`` of every outlet's rows, at least one per outlet, reproducibly.
+    """``fraction`` of every outlet's rows, rounded, but at least one; reproducible.
 
-    Each row draws a uniform number from a hash of the seed and its title (unique
-    in the input), so the choice does not depend on order or partitioning. Rows
-    under ``fraction`` are kept; each outlet's smallest draw is kept as well, found
-    with a map-side-combined minimum instead of a window over the outlet.
+    Each row draws a number from a hash of the seed and its title (unique in the
+    input), so the choice does not depend on order or partitioning. An outlet keeps
+    its smallest draws. How many rows fall in each range of draws is counted first;
+    only the range in which the sample ends has to be put in order, so a hot outlet
+    is never sorted as a whole.
     """
-    mask = (1 << 53) - 1
-    u = F.xxhash64(F.lit(seed), F.coalesce(F.col("title"), F.lit("\u0000null"))).bitwiseAND(F.lit(mask)) / float(1 << 53)
-    cols = prepared.columns
-    drawn = prepared.withColumn("_u", u)
-    picked = drawn.where(F.col("_u") < fraction).select(*cols)
-    smallest = drawn.groupBy("domain").agg(F.min(F.struct("_u", *[c for c in cols if c != "domain"])).alias("_m"))
-    extra = smallest.where(F.col("_m._u") >= fraction).select(
-        *[F.col("domain") if c == "domain" else F.col(f"_m.{c}").alias(c) for c in cols]
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col("title"), F.lit("\u0000null"))), F.lit(1 << DRAW_BITS))
+    drawn = prepared.withColumn("_draw", draw).withColumn("_range", F.shiftright("_draw", DRAW_BITS - RANGE_BITS))
+    outlet = Window.partitionBy("domain")
+    wanted = F.greatest(F.lit(1), F.round(F.sum("_rows").over(outlet) * fraction))
+    before = F.sum("_rows").over(outlet.orderBy("_range")) - F.col("_rows")
+    ranges = (
+        drawn.groupBy("domain", "_range").agg(F.count(F.lit(1)).alias("_rows"))
+        .select("domain", "_range", (wanted - before).alias("_left")).where(F.col("_left") > 0)
+    )
+    place = F.row_number().over(Window.partitionBy("domain", "_range").orderBy("_draw", "title"))
+    return (
+        drawn.join(ranges, ["domain", "_range"]).withColumn("_place", place)
+        .where(F.col("_place") <= F.col("_left")).select(*prepared.columns)
     )
-    return picked.unionByName(extra)
 
 
 # ----------------------------------------------------------------------------

@@ -77,10 +77,12 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
 
 def ingest_articles_batch(batch: DataFrame, epoch: int, table: str, quarantine: str,
-                          language: str = "English") -> DataFrame:
+                          language: str = "English", correct: bool = False) -> DataFrame:
     """Store the titles of this batch not stored before; quarantine rows with a bad seen time.
 
-    Returns the rows newly stored by this epoch.
+    Files normally come in the order of their fetch times. With ``correct``, a copy that
+    was fetched before the stored one but comes after it is stored as well, for the
+    reader to prefer. Returns the rows newly stored by this epoch.
     """
     spark = batch.sparkSession
     rows = A.with_seen_ts(batch).persist()
@@ -90,7 +92,11 @@ def ingest_articles_batch(batch: DataFrame, epoch: int, table: str, quarantine:
         winners = first_arrivals(good)
         stored = earlier_epochs(spark, table, epoch)
         if stored is not None:
-            winners = winners.join(stored.select("title"), winners["title"].eqNullSafe(stored["title"]), "left_anti")
+            known = winners["title"].eqNullSafe(stored["title"])
+            if correct:
+                order = ("fetched_at", "seen_ts", "domain", "url")
+                known &= F.struct(*[stored[c] for c in order]) <= F.struct(*[winners[c] for c in order])
+            winners = winners.join(stored, known, "left_anti")
         _write_epoch(winners, table, epoch)
     finally:
         rows.unpersist()
@@ -103,10 +109,10 @@ def streaming_article_ingest(spark: SparkSession, tables_dir: str, root: str, on
     table, quarantine = f"{root}/titles", f"{root}/quarantine"
     run_batches(
         table_stream(spark, tables_dir, "articles", max_files),
-        lambda b, e: ingest_articles_batch(b, e, table, quarantine),
+        lambda b, e: ingest_articles_batch(b, e, table, quarantine, correct=True),
         f"{root}/checkpoint", once,
     )
-    return read_epochs(spark, table).select(*TITLE_TABLE_COLUMNS)
+    return first_arrivals(read_epochs(spark, table))
 
 
 # ----------------------------------------------------------------------------

@@ -63,8 +63,6 @@ def test_stratified_sample(spark, data_root):
     k = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     assert set(k) == set(n)
     for d, nd in n.items():
-        if nd * f >= 1:
-            sd = math.sqrt(nd * f * (1 - f))
-            assert nd * f - 3 * sd - 1 <= k[d] <= nd * f + 3 * sd + 1
+        assert k[d] >= 1 and abs(k[d] - max(1, nd * f)) <= 0.5
     other = stratified_sample(prepared, f, seed=1)
     assert sorted(map(repr, other.collect())) != sorted(map(repr, sample.collect()))

@@ -91,3 +91,12 @@ def test_rule_impact_of_an_outlet_without_titles_is_null(spark):
     lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
     modifiers = spark.createDataFrame([("not", "negator")], "token string, kind string")
     assert reports.headline_rule_impact(scored, lexicon, modifiers).first()["sign_change_share"] is None
+
+
+def test_article_stream_prefers_the_earlier_fetch_whatever_the_order_of_files(spark, tmp_path):
+    early, late = (dt.datetime(2024, 1, day, tzinfo=UTC) for day in (1, 2))
+    folder, root = f"{tmp_path}/articles.parquet", fresh_folder(spark, "late-copies")
+    for rows in ([article("a", late), article("b", early)], [article("a", early), article("b", late)]):
+        spark.createDataFrame(rows, SCHEMAS["articles"]).coalesce(1).write.mode("append").parquet(folder)
+        got = ingest.streaming_article_ingest(spark, str(tmp_path), root)
+    assert sorted((r.title, r.fetched_at.day) for r in got.collect()) == [("a", 1), ("b", 1)]

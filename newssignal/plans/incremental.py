@@ -20,7 +20,7 @@ from newssignal.functions.text import DEFAULT_KEYWORDS
 from newssignal.functions.times import unit_interval
 from newssignal.operators import articles as A
 from newssignal.operators.outlets import BUCKET_COLUMNS, bucket_sentiment
-from newssignal.operators.sentiment import with_base_sentiment
+from newssignal.operators.sentiment import with_base_sentiment_by_title
 from newssignal.session import fresh_folder, storage_root
 from newssignal.sources import storage
 from newssignal.sources.tables import ARTICLE_COLUMNS, Tables
@@ -110,15 +110,15 @@ def upsert_outlet_days(spark: SparkSession, path: str, previous: DataFrame, batc
     batch_rows = A.language_filter(A.valid_seen(batch))
     batch_titles = batch_rows.select("title").distinct()
     new_keys = batch_rows.select(F.to_date("seen_ts").alias("date"), "domain")
-    prev_winners = A.prepared_articles(previous, columns=BUCKET_COLUMNS)
-    old_keys = prev_winners.join(
-        batch_titles, prev_winners["title"].eqNullSafe(batch_titles["title"]), "left_semi"
-    ).select(F.to_date("seen_ts").alias("date"), "domain")
+    # only copies of the batch's titles are compared, not the whole archive
+    copies = previous.join(batch_titles, previous["title"].eqNullSafe(batch_titles["title"]), "left_semi")
+    old_keys = A.prepared_articles(copies, columns=BUCKET_COLUMNS).select(F.to_date("seen_ts").alias("date"), "domain")
+    storage_root(spark)
     touched = new_keys.unionByName(old_keys).distinct().checkpoint()
 
     prepared_all = A.prepared_articles(previous.unionByName(batch), columns=BUCKET_COLUMNS).withColumn("date", F.to_date("seen_ts"))
     in_touched = prepared_all.join(touched, ["date", "domain"], "left_semi").drop("date")
-    recomputed = bucket_sentiment(with_base_sentiment(in_touched, lexicon), "day")
+    recomputed = bucket_sentiment(with_base_sentiment_by_title(in_touched, lexicon), "day").checkpoint()
 
     stored = spark.read.parquet(path)
     stored_part = stored.join(touched.select("date").distinct(), "date", "left_semi")

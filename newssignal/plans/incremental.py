@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newssignal.functions.text import DEFAULT_KEYWORDS
-from newssignal.functions.times import unit_interval
 from newssignal.operators import articles as A
 from newssignal.operators.outlets import BUCKET_COLUMNS, bucket_sentiment
 from newssignal.operators.sentiment import with_base_sentiment_by_title

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from newssignal.operators.models import direction_model, fit_logistic
 

@@ -208,9 +208,11 @@ class _Groups:
                 reached |= linked
                 pivots[i] = True
         to_pivots = np.stack(distances)
+        # Every link between two groups has an end outside any one group, so the largest can be
+        # skipped. It stays the same one throughout, known by a member, as groups merge meanwhile.
+        member = int(np.flatnonzero(self.group == np.bincount(self.group).argmax())[0])
         for i in np.flatnonzero(~pivots):
-            # every link between two groups has an end outside the largest one
-            if self.group[i] == np.bincount(self.group).argmax():
+            if self.group[i] == self.group[member]:
                 continue
             others = np.flatnonzero(self.group != self.group[i])
             apart = np.abs(to_pivots[:, others] - to_pivots[:, [i]]).max(0)

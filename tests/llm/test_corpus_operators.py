@@ -87,6 +87,20 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(docs, by_id, n, percent,
     assert len(set(group.values())) < len(sets) - 3
 
 
+def test_a_chain_of_edited_copies_is_one_group(spark):
+    # Neighbours in the chain are linked, others not. While links are followed, the last five
+    # documents of the chain grow into a larger group than the first one with its two copies.
+    def version(place, edit=()):
+        words = [f"w{i}" for i in range(5 * place, 5 * place + 102)]
+        words[50:50 + len(edit)] = edit
+        return " ".join(words)
+
+    g0, i1, h2, h0, h1, k1, k0 = map(version, range(7))
+    copies = [version(0, ("a", "b")), version(0, ("c", "d"))]
+    table = spark.createDataFrame(list(enumerate([g0, h0, k0, *copies, i1, h1, h2, k1])), "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.near_duplicate_groups(table).collect()} == {0}
+
+
 def test_linked_sets_share_enough_range_names():
     rng = np.random.default_rng(2)
     linked = 0

@@ -46,20 +46,20 @@ class TextEncoder:
     """Gives the ids of a byte-level BPE tokenizer file, several times faster than its own library.
 
     The ids of such a file rise in merge order, so they serve as the merge ranks.
-    Special tokens are ordinary text.
+    Where a text contains one of the file's added tokens, it becomes that token's id.
     """
 
     def __init__(self, tokenizer: bytes):
         file, letters = json.loads(tokenizer), _byte_letters()
-        special = {token["content"] for token in file["added_tokens"]}
+        added = {token["content"]: token["id"] for token in file["added_tokens"]}
         ranks = {
-            bytes(letters[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special
+            bytes(letters[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in added
         }
-        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without an end id."""
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
 
 def _encode_shard(tokenizer: bytes):

@@ -152,7 +152,6 @@ def test_compiled_character_map_takes_the_longest_prefix():
 def test_token_files_hold_all_documents_in_order(spark, docs, by_id):
     name = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     library = Tokenizer.from_file(name)
-    library.encode_special_tokens = True
     path = fresh_folder(spark, "tokens")
     token_files.write_token_files(docs, path, token_files.tokenizer_file(token_files.TOKENIZER_FILE))
     read = token_files.read_token_files(spark, path).withColumn("crc", token_files.ids_crc32(F.col("ids")))
@@ -164,6 +163,15 @@ def test_token_files_hold_all_documents_in_order(spark, docs, by_id):
     assert [tuple(r) for r in read.orderBy("doc_id").collect()] == expected
 
 
+@pytest.mark.parametrize("text", [
+    "one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\n b <|endoftext|", "<|ENDOFTEXT|>",
+])
+def test_token_ids_equal_the_library(text):
+    file = token_files.tokenizer_file(token_files.TOKENIZER_FILE)
+    expected = Tokenizer.from_str(file.decode()).encode(text, add_special_tokens=False).ids
+    assert token_files.TextEncoder(file).encode(text).tolist() == expected
+
+
 @pytest.mark.parametrize("text", [
     "mail a@b.c.d, x@y and a@@b.co; ..@a.b", "1.2.3.4.5.6.7.8 999.1.1.1 00001.2.3.4", "a@b.c@d.e.f",
     "+1 (234) 555-678 90 4111 1111 1111 1111 +12", "4111111111111111 4111-1111-1111-1112", "",

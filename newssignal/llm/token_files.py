@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from newssignal.llm.tables import read_table, slices, tokenizer_file
 from newssignal.session import fresh_folder
@@ -47,9 +49,11 @@ class TextEncoder:
 
     The ids of such a file rise in merge order, so they serve as the merge ranks.
     Where a text contains one of the file's added tokens, it becomes that token's id.
+    Texts with runs of white space too long for the fast reader go to the file's own library.
     """
 
     def __init__(self, tokenizer: bytes):
+        self.tokenizer = tokenizer
         file, letters = json.loads(tokenizer), _byte_letters()
         added = {token["content"]: token["id"] for token in file["added_tokens"]}
         ranks = {
@@ -59,7 +63,14 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without an end id."""
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the split pattern ran out of stack
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.tokenizer.decode())
 
 
 def _encode_shard(tokenizer: bytes):

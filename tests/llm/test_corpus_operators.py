@@ -165,6 +165,7 @@ def test_token_files_hold_all_documents_in_order(spark, docs, by_id):
 
 @pytest.mark.parametrize("text", [
     "one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\n b <|endoftext|", "<|ENDOFTEXT|>",
+    pytest.param("a" + " " * 1_000_000 + "b <|endoftext|>", id="a million spaces"),
 ])
 def test_token_ids_equal_the_library(text):
     file = token_files.tokenizer_file(token_files.TOKENIZER_FILE)

@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from newssignal.llm import (
     chat_snapshots, jaccard_join, personal_data, quality_rules, repeated_passages, sentencepiece_codec,
     source_mixing, text_stats, token_files, trees, vector_search, weak_labels, word_hashes,
@@ -234,6 +235,28 @@ def test_nearest_vectors_are_exact_with_ties(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_pipeline_stages_treat_each_text_by_itself(spark, data_root):
+    # texts and addresses are made up for the test
+    rng = random.Random(5)
+    one, two, three, four = (text_of(rng, 80) for _ in range(4))
+    rows = [(1, one), (1, one), (1, two), (None, three), (None, three), (None, one), (2, two), (None, four)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, two), (None, three), (None, four)], key=str)
+
+    rows = [(None, "write to a@b.com now"), (1, "my address is c@d.com"), (1, "e@f.com and more"), (1, "nothing")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.redact_personal_data(spark, table, "")
+    assert {r.text for r in clean.collect()} == {
+        "write to <email> now", "my address is <email>", "<email> and more", "nothing",
+    }
+
+    # a text without words has the rate 1
+    table = spark.createDataFrame([(None, ""), (3, "")], "doc_id long, text string")
+    mixed = corpus_pipeline.mix_sources(spark, table, f"{data_root}/sf0.001")
+    assert {r.doc_id for r in mixed.collect()} == {None, 3}
+
+
 def test_text_counts_equal_plain_ones(by_id):
     for text in [*by_id.values(), "a\na\n\n \nb a\na", "a b c a b c", "#a $ <b>"]:
         words = WORD.findall(text)

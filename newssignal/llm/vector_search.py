@@ -10,6 +10,11 @@ of a query before they are shuffled.
 Vectors that are null, empty or hold a null or non-finite component take no part.
 Only vectors of equal length are compared. A row never matches its own id; rows
 with equal scores come in the order of their ids. An empty table has no result.
+
+Repeated rows count once, as do vectors of one id that become the same integers.
+Other vectors that share an id are rows of their own: as candidates each can take a
+rank, and as queries they share one list of the best scores that any of them reaches,
+in which a candidate can stand once for each.
 """
 
 from __future__ import annotations
@@ -47,7 +52,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dim in np.unique(lengths):
             rows = np.flatnonzero(lengths == dim)
             rows = rows[np.argsort(frame["vec_id"].to_numpy()[rows], kind="stable")]
-            whole = np.floor(SCALE * np.stack([vectors[i] for i in rows]))
+            # adding 0 turns -0 into 0, so that equal vectors have equal bytes
+            whole = np.floor(SCALE * np.stack([vectors[i] for i in rows])) + 0.0
+            # all rows of an id are in one tile
+            rowwise = pd.DataFrame({"id": frame["vec_id"].to_numpy()[rows], "vector": [v.tobytes() for v in whole]})
+            fresh = ~rowwise.duplicated().to_numpy()
+            rows, whole = rows[fresh], whole[fresh]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([dim], pa.int32()), pa.array([int(frame["tile"].iat[0])], pa.int64()),

@@ -235,6 +235,15 @@ def test_nearest_vectors_are_exact_with_ties(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    table = spark.createDataFrame([*rows, rows[7], rows[7], rows[0], rows[1]], "vec_id long, vector array<double>")
+    found = vector_search.nearest_vectors(table, table.where("vec_id < 2"), 3).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [
+        (0, 1, 1), (0, 2, 2), (0, 3, 3), (1, 1, 7), (1, 2, 6), (1, 3, 5),
+    ]
+
+
 def test_pipeline_stages_treat_each_text_by_itself(spark, data_root):
     # texts and addresses are made up for the test
     rng = random.Random(5)

@@ -31,11 +31,12 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
-# A body is one object and nothing else exactly when it can stand as a value inside another object.
-_WRAPPED_SCHEMA = T.StructType([
+# A body is one object and nothing else exactly when it can stand both as a value inside another
+# object and as the only element of an array: text after it breaks one of the two.
+_IN_OBJECT = T.StructType([
     T.StructField("body", T.StructType([])), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType()),
 ])
-_NAMES_ARTICLES = r'(?<!\\)"articles"[ \t\n\r]*:'
+_IN_ARRAY = T.StructType([T.StructField("bodies", T.ArrayType(T.StructType([]))), T.StructField(_CORRUPT, T.StringType())])
 
 REJECT_NOT_JSON = "not_a_json_object"
 REJECT_TRAILING = "trailing_text"
@@ -47,10 +48,15 @@ def parsed_bodies(responses: DataFrame) -> DataFrame:
     p = F.from_json("body", BODY_SCHEMA, JSON_OPTIONS)
     df = responses.withColumn("_p", p)
     corrupt = F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull()
-    wrapped = F.from_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":1}')), _WRAPPED_SCHEMA, JSON_OPTIONS)
-    trailing = wrapped[_CORRUPT].isNotNull() | wrapped["end"].isNull()
+    member = F.from_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":1}')), _IN_OBJECT, JSON_OPTIONS)
+    element = F.from_json(F.concat(F.lit('{"bodies":['), F.col("body"), F.lit("]}")), _IN_ARRAY, JSON_OPTIONS)
+    trailing = (
+        member[_CORRUPT].isNotNull() | member["end"].isNull() | element[_CORRUPT].isNotNull()
+        | (F.coalesce(F.size(element["bodies"]), F.lit(0)) != 1)
+    )
     articles = F.col("_p.articles")
-    no_objects = F.when(articles.isNull(), F.col("body").rlike(_NAMES_ARTICLES)).otherwise(
+    names = F.map_keys(F.from_json("body", T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS))
+    no_objects = F.when(articles.isNull(), F.coalesce(F.array_contains(names, "articles"), F.lit(False))).otherwise(
         F.exists(articles, lambda a: a.isNull())
     )
     reason = (

@@ -28,7 +28,7 @@ DEFAULT_KEYWORDS = [
 ]
 
 # A word character for keyword boundaries: any letter, decimal digit or underscore.
-_WORD_CHAR = r"\p{L}\p{Nd}_"
+WORD_CHAR = r"\p{L}\p{Nd}_"
 # Token separators: runs of space, tab, line feed, carriage return (not no-break space).
 TOKEN_SPLIT = r"[ \t\n\r]+"
 # ASCII punctuation stripped from both ends of a token.
@@ -53,7 +53,7 @@ def keyword_pattern(keywords: Sequence[str]) -> str:
     if not keywords:
         raise ValueError("keywords must not be empty")
     alternation = "|".join(_literal(k) for k in keywords)
-    return rf"(^|[^{_WORD_CHAR}])(?:{alternation})([^{_WORD_CHAR}]|$)"
+    return rf"(^|[^{WORD_CHAR}])(?:{alternation})([^{WORD_CHAR}]|$)"
 
 
 def matches_any(text, keywords: Sequence[str]) -> Column:

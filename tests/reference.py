@@ -51,8 +51,9 @@ def run_sql(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same(spark_df, tables_dir: str, sql: str, places: int = 9) -> int:
-    """Spark and DuckDB give the same multiset of rows under the same column names."""
+    """Spark and DuckDB give the same multiset of rows, at least one, under the same column names."""
     cols, expected = run_sql(tables_dir, sql)
+    assert expected, "nothing to compare: the reference query has no rows here"
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = normalised([tuple(r) for r in spark_df.collect()], places)
     want = normalised(expected, places)

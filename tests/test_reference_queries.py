@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from newssignal.plans import daily, datasets, morning, prices, reports
-from tests.reference import assert_same
+from newssignal.plans import daily, datasets, morning, prices, reports, searches
+from newssignal.plans import reference_sql as RS
+from tests.reference import assert_same, normalised, run_sql
 
 CASES = {
     "title_dedup": (daily.run_title_dedup, daily.TITLE_DEDUP_SQL),
@@ -40,7 +41,6 @@ CASES = {
     "first_reporter_credit": (reports.run_first_reporter_credit, reports.FIRST_REPORTER_CREDIT_SQL),
     "normalized_title_dedup": (reports.run_normalized_title_dedup, reports.NORMALIZED_TITLE_DEDUP_SQL),
     "outlet_lifecycle": (reports.run_outlet_lifecycle, reports.OUTLET_LIFECYCLE_SQL),
-    "outlet_coverage_filter": (reports.run_outlet_coverage_filter, reports.OUTLET_COVERAGE_FILTER_SQL),
     "news_burst_days": (reports.run_news_burst_days, reports.NEWS_BURST_DAYS_SQL),
     "late_arrival_report": (reports.run_late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),
     "hourly_sentiment_reaction": (reports.run_hourly_sentiment_reaction, reports.HOURLY_SENTIMENT_REACTION_SQL),
@@ -52,7 +52,8 @@ CASES = {
     "slice_tagging": (datasets.run_slice_tagging, datasets.SLICE_TAGGING_SQL),
     "slice_cap": (datasets.run_slice_cap, datasets.SLICE_CAP_SQL),
     "daily_article_dataset": (datasets.run_daily_article_dataset, datasets.DAILY_ARTICLE_DATASET_SQL),
-    "hourly_article_dataset": (datasets.run_hourly_article_dataset, datasets.HOURLY_ARTICLE_DATASET_SQL),
+    "saved_search_datasets": (searches.run_saved_search_datasets, searches.SAVED_SEARCH_DATASETS_SQL),
+    "adaptive_slice_plan": (searches.run_adaptive_slice_plan, searches.ADAPTIVE_SLICE_PLAN_SQL),
     "articles_csv_roundtrip": (datasets.run_articles_csv_roundtrip, datasets.ARTICLES_CSV_ROUNDTRIP_SQL),
     "sentiment_return_lag_correlation": (reports.run_sentiment_return_lag_correlation,
                                          reports.SENTIMENT_RETURN_LAG_CORRELATION_SQL),
@@ -72,6 +73,41 @@ def test_matches_reference(spark, data_root, folder, name):
     assert_same(run(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_dataset_of_a_busy_day(spark, data_root, folder):
+    """The default day has no matching article in these tables."""
+    tables = f"{data_root}/{folder}"
+    sql = datasets.HOURLY_ARTICLE_DATASET_SQL.replace("2024-07-01", "2023-05-25")
+    assert assert_same(datasets.run_hourly_article_dataset(spark, tables, "2023-05-25"), tables, sql) > 10
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_outlets_with_a_share_of_the_active_days(spark, data_root, folder):
+    """No outlet of these tables is active on most days, so a smaller share is asked for."""
+    tables = f"{data_root}/{folder}"
+    sql = reports.OUTLET_COVERAGE_FILTER_SQL.replace("0.7 *", "0.1 *")
+    found = assert_same(reports.run_outlet_coverage_filter(spark, tables, 0.1), tables, sql)
+    assert found < reports.run_outlet_coverage_filter(spark, tables, 0.0).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_pivot_holds_the_top_outlets_hours(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    sql = RS.with_ctes(
+        *RS.SCORED_CTES, RS.HOURLY_BUCKETS_CTE, RS.top_cte("toph", "hbuckets"),
+        "SELECT date, domain, CAST(daily_sentiment AS DOUBLE) FROM hbuckets JOIN toph USING (domain)",
+    )
+    hours = {}
+    for date, domain, tone in normalised(run_sql(tables, sql)[1]):
+        hours.setdefault(date, {})[domain] = tone
+    names = sorted({domain for row in hours.values() for domain in row})
+    pivot = morning.run_hourly_outlet_pivot(spark, tables)
+    assert pivot.columns == ["date", *names]
+    assert len(names) == 10
+    expected = [(date, *(row.get(n, 0.0) for n in names)) for date, row in sorted(hours.items())]
+    assert normalised(pivot.collect()) == normalised(expected)
+
+
 STREAM_CASES = {
     "streaming_bar_ingest": ("run_streaming_bar_ingest", "STREAMING_BAR_INGEST_SQL"),
     "streaming_article_ingest": ("run_streaming_article_ingest", "STREAMING_ARTICLE_INGEST_SQL"),

@@ -1,10 +1,8 @@
 """Incremental maintenance of stored tables: batch merges, upserts and resumable backfills.
 
-Stored tables are Parquet folders. Updates rewrite only the partitions a batch
-touches, using Spark's dynamic partition overwrite, after the new partition
-contents are materialised with a reliable ``checkpoint()`` in the shared
-checkpoint folder (so the job never reads files it is replacing, and a lost
-executor recomputes from the checkpoint rather than from a half-written table).
+Merged tables are stored as parts with a manifest (``sources/merge_tables.py``): a batch is
+compared with the stored rows near its keys only, adds what it changes, and becomes visible
+in one atomic commit.
 """
 
 from __future__ import annotations
@@ -15,123 +13,96 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from newssignal.functions.numeric import SCORE_SUM_TYPE, SCORE_TYPE
 from newssignal.functions.text import DEFAULT_KEYWORDS
 from newssignal.operators import articles as A
-from newssignal.operators.outlets import BUCKET_COLUMNS, bucket_sentiment
-from newssignal.operators.sentiment import with_base_sentiment_by_title
-from newssignal.session import fresh_folder, storage_root
+from newssignal.operators.sentiment import sum_scores, with_base_sentiment_by_title
+from newssignal.session import fresh_folder, stored
 from newssignal.sources import storage
-from newssignal.sources.tables import ARTICLE_COLUMNS, Tables
+from newssignal.sources.merge_tables import MergeStore, Table
+from newssignal.sources.tables import ARTICLE_COLUMNS, ARTICLES_SCHEMA, Tables
 
-# Title-unique datasets are stored in hash buckets of the title, each with about so many rows.
-ROWS_PER_BUCKET = 1_000_000
+SEEN = T.StructField("seen_ts", T.TimestampType())
 MERGED_COLUMNS = ARTICLE_COLUMNS + ["seen_ts"]
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+def title_store(spark: SparkSession, path: str) -> MergeStore:
+    """A title-unique article dataset; each title keeps its earliest copy."""
+    schema = T.StructType([*ARTICLES_SCHEMA.fields, SEEN])
+    return MergeStore(spark, path, {"titles": Table(schema, ["title"], A.title_dedup)})
 
 
-def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """Rows with ``buckets``, their number in the table, and the ``bucket`` of their title."""
-    bucket = F.pmod(F.xxhash64(F.coalesce(F.col("title"), F.lit("\u0000"))), F.lit(buckets)).cast("int")
-    return rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket)
-
+def merge_title_batch(spark: SparkSession, path: str, batch: DataFrame) -> dict[str, int]:
+    """Upsert prepared articles into the dataset at ``path``, which the first batch creates.
 
-def write_title_table(prepared: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-    """Store a title-unique dataset in as many title buckets as its size needs."""
-    buckets = max(1, -(-prepared.count() // rows_per_bucket))
-    out = _with_bucket(prepared.select(*MERGED_COLUMNS), buckets)
-    out.repartition("bucket").write.mode("overwrite").partitionBy("buckets", "bucket").parquet(path)
+    Returns the numbers of inserted and replaced titles. Merging the same batch again inserts
+    and replaces nothing and writes no data, so a run that was stopped can be repeated.
+    """
+    store = title_store(spark, path)
+    rest = [c for c in MERGED_COLUMNS if c not in (*A.WINNER_ORDER, "title")]
+    copies = A.title_dedup(batch.select(*MERGED_COLUMNS))
+    changes = stored(store.improved("titles", copies, [*A.WINNER_ORDER, *rest]), "title-changes")
+    replaced = changes.where(F.col("replaced").isNotNull()).count()
+    return {"inserted": store.commit({"titles": changes})["titles"] - replaced, "replaced": replaced}
 
 
 def read_title_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    return title_store(spark, path).read("titles").select(*MERGED_COLUMNS)
 
 
-def merge_title_batch(spark: SparkSession, path: str, batch: DataFrame) -> dict[str, int]:
-    """Upsert a prepared batch into the stored title-unique table; each title keeps its earliest copy.
+def _earliest(rows: DataFrame) -> DataFrame:
+    first = rows.groupBy("title").agg(F.min(F.struct("seen_ts", "domain", "sentiment")).alias("copy"))
+    return first.select("title", "copy.*")
 
-    New titles are appended to their buckets. Only buckets in which the batch holds an
-    earlier copy of a stored title are rewritten, and they come first, so a run that was
-    stopped can be repeated. Returns the numbers of inserted and replaced titles; merging
-    the same batch again inserts and replaces nothing and writes no data.
-    """
-    storage_root(spark)
-    stored = spark.read.parquet(path)
-    first = stored.select("buckets").first()
-    batch = _with_bucket(A.title_dedup(batch.select(*MERGED_COLUMNS)), first["buckets"] if first else 1)
-    rest = [c for c in MERGED_COLUMNS if c not in ("seen_ts", "domain", "url", "title")]
-    order = F.struct("seen_ts", "domain", "url", *rest)
-    known = stored.select("bucket", F.col("title").alias("known_title"), order.alias("known"))
-    same = (F.col("b.bucket") == F.col("k.bucket")) & F.col("title").eqNullSafe(F.col("known_title"))
-    changes = (
-        batch.withColumn("copy", order).alias("b").join(known.alias("k"), same, "left")
-        .where(F.col("known").isNull() | (F.col("copy") < F.col("known")))
-        .select(*[f"b.{c}" for c in batch.columns], F.col("known").isNotNull().alias("replaces")).checkpoint()
-    )
-    counts = changes.agg(
-        F.count_if(~F.col("replaces")).alias("inserted"), F.count_if("replaces").alias("replaced")
-    ).first()
-    if counts["replaced"]:
-        earlier = changes.where("replaces").drop("replaces")
-        touched = stored.join(earlier.select("bucket").distinct(), "bucket", "left_semi").select(*earlier.columns)
-        _dynamic_overwrite(A.title_dedup(touched.unionByName(earlier)).checkpoint(), path, ["buckets", "bucket"])
-    if counts["inserted"]:
-        changes.where(~F.col("replaces")).drop("replaces").repartition("bucket").write.mode("append").partitionBy(
-            "buckets", "bucket").parquet(path)
-    return {"inserted": counts["inserted"], "replaced": counts["replaced"]}
 
+def _summed(rows: DataFrame) -> DataFrame:
+    sums = rows.groupBy("date", "domain").agg(F.sum("count").alias("count"), F.sum("total").cast(SCORE_SUM_TYPE).alias("total"))
+    return sums.where((F.col("count") != 0) | (F.col("total") != 0))
 
-def write_outlet_days(outlet_days: DataFrame, path: str) -> None:
-    outlet_days.write.mode("overwrite").partitionBy("date").parquet(path)
 
+def outlet_day_store(spark: SparkSession, path: str) -> MergeStore:
+    """Outlet-days as sums that batches change by differences, beside the copy of each title that they count."""
+    titles = T.StructType([
+        T.StructField("title", T.StringType()), SEEN, T.StructField("domain", T.StringType()), T.StructField("sentiment", SCORE_TYPE),
+    ])
+    days = T.StructType([
+        T.StructField("date", T.DateType()), T.StructField("domain", T.StringType()), T.StructField("count", T.LongType()),
+        T.StructField("total", SCORE_SUM_TYPE),
+    ])
+    return MergeStore(spark, path, {
+        "titles": Table(titles, ["title"], _earliest), "days": Table(days, ["date", "domain"], _summed),
+    })
 
-def read_outlet_days(spark: SparkSession, path: str) -> DataFrame:
-    """Live outlet-days of a stored table (rows with count 0 mark deleted outlet-days)."""
-    df = spark.read.parquet(path)
-    return df.where(F.col("count") > 0).select("date", "domain", "count", "daily_sentiment")
-
-
-def upsert_outlet_days(spark: SparkSession, path: str, previous: DataFrame, batch: DataFrame,
-                       lexicon: DataFrame) -> dict[str, int]:
-    """Recompute and replace the outlet-days that a batch of newly fetched articles touches.
-
-    ``previous`` holds the rows the stored table was built from. A title's winning
-    copy after the batch is either its previous winner or one of its batch rows,
-    so the touched outlet-days are those of the batch's valid English rows plus
-    those holding the previous winner of any batch title. They are recomputed
-    from all rows with the usual preparation; outlet-days left with no article go.
-    Only a date that has lost all its rows keeps one marker with count 0, which
-    ``read_outlet_days`` hides, because an empty partition would not be overwritten.
+
+def upsert_outlet_days(spark: SparkSession, path: str, batch: DataFrame, lexicon: DataFrame) -> dict[str, int]:
+    """Add newly fetched articles to the outlet-days at ``path``, which the first batch creates.
+
+    A title counts for the outlet and day of its earliest copy. Where the batch holds a new
+    title or an earlier copy, its score moves to that copy's outlet-day; nothing else changes,
+    so earlier articles aren't read again. Sums are exact decimals, so the table equals one
+    computed from all articles at once. Returns the numbers of changed titles and outlet-days.
     """
-    batch_rows = A.language_filter(A.valid_seen(batch))
-    batch_titles = batch_rows.select("title").distinct()
-    new_keys = batch_rows.select(F.to_date("seen_ts").alias("date"), "domain")
-    # only copies of the batch's titles are compared, not the whole archive
-    copies = previous.join(batch_titles, previous["title"].eqNullSafe(batch_titles["title"]), "left_semi")
-    old_keys = A.prepared_articles(copies, columns=BUCKET_COLUMNS).select(F.to_date("seen_ts").alias("date"), "domain")
-    storage_root(spark)
-    touched = new_keys.unionByName(old_keys).distinct().checkpoint()
-
-    prepared_all = A.prepared_articles(previous.unionByName(batch), columns=BUCKET_COLUMNS).withColumn("date", F.to_date("seen_ts"))
-    in_touched = prepared_all.join(touched, ["date", "domain"], "left_semi").drop("date")
-    recomputed = bucket_sentiment(with_base_sentiment_by_title(in_touched, lexicon), "day").checkpoint()
-
-    stored = spark.read.parquet(path)
-    stored_part = stored.join(touched.select("date").distinct(), "date", "left_semi")
-    keep = stored_part.join(touched, ["date", "domain"], "left_anti").where(F.col("count") > 0)
-    deleted = touched.join(recomputed, ["date", "domain"], "left_anti")
-    cols = ["date", "domain", "count", "daily_sentiment"]
-    live = keep.select(*cols).unionByName(recomputed.select(*cols)).checkpoint()
-    emptied = deleted.join(live, "date", "left_anti").groupBy("date").agg(F.min("domain").alias("domain")).select(
-        "date", "domain", F.lit(0).cast("bigint").alias("count"), F.lit(0.0).alias("daily_sentiment")
+    store = outlet_day_store(spark, path)
+    copies = A.prepared_articles(batch, columns=["title", "seen_ts", "domain"])
+    better = store.improved("titles", copies, ["seen_ts", "domain"])
+    changes = stored(with_base_sentiment_by_title(better, lexicon), "winning-copies")
+    added = F.struct(F.lit(1).alias("sign"), F.to_date("seen_ts").alias("date"), "domain")
+    taken = F.struct(
+        F.lit(-1).alias("sign"), F.to_date("replaced.seen_ts").alias("date"), F.col("replaced.domain").alias("domain")
+    )
+    moves = changes.select("sentiment", F.explode(F.array(added, F.when(F.col("replaced").isNotNull(), taken))).alias("move"))
+    moves = moves.where(F.col("move").isNotNull()).groupBy("move.date", "move.domain").agg(
+        F.sum("move.sign").alias("count"), sum_scores(F.col("move.sign") * F.col("sentiment")).cast(SCORE_SUM_TYPE).alias("total")
     )
-    new_part = live.unionByName(emptied).checkpoint()
-    stats = {"touched": touched.count(), "deleted": deleted.count()}
-    _dynamic_overwrite(new_part, path, ["date"])
-    return stats
+    return store.commit({"titles": changes, "days": stored(moves, "outlet-day-changes")})
+
+
+def read_outlet_days(spark: SparkSession, path: str) -> DataFrame:
+    """(date, domain, count, daily_sentiment) of every outlet-day that has articles."""
+    days = outlet_day_store(spark, path).read("days").where(F.col("count") > 0)
+    return days.select("date", "domain", "count", F.col("total").cast("double").alias("daily_sentiment"))
 
 
 # ----------------------------------------------------------------------------
@@ -160,41 +131,41 @@ def resumable_daily_backfill(spark: SparkSession, articles: DataFrame, out_root:
                              keywords: Sequence[str] = DEFAULT_KEYWORDS, theme: str | None = "ECON_STOCKMARKET",
                              cap: int | None = 250, slices_per_job: int = 10,
                              max_jobs: int | None = None) -> DataFrame | None:
-    """Process day slices in groups, each group committed atomically; then dedup across slices.
+    """Process day slices and record each; then dedup across slices.
 
-    Each group of ``slices_per_job`` day slices is written to its own folder; the
-    committer's _SUCCESS marker records it as done. A restarted run skips
-    committed groups and overwrites partial ones. ``max_jobs`` stops early
-    (returning None), which is how an interrupted run is exercised.
+    One job computes ``slices_per_job`` slices into a draft folder, from which each slice moves
+    to its own folder in one step. That folder, empty if nothing matched, is the record that
+    the slice is done. A restarted run computes only the slices that have none. ``max_jobs``
+    stops early (returning None), which is how an interrupted run is exercised.
     """
     if not list(keywords or []):
         raise ValueError("keywords must not be empty")
     end = dt.datetime.fromisoformat(str(as_of)).replace(hour=0, minute=0, second=0, microsecond=0)
-    first = end - dt.timedelta(days=days)
     # other settings select other rows, so each set of them has folders of its own
     settings = hashlib.sha256(repr((sorted(keywords), theme, cap)).encode()).hexdigest()[:16]
-    jobs, folders = 0, []
-    for i in range(0, days, slices_per_job):
-        lo = first + dt.timedelta(days=i)
-        hi = min(lo + dt.timedelta(days=slices_per_job), end)
-        folder = f"{out_root}/slices-{settings}/group={lo:%Y%m%d}-{hi:%Y%m%d}"
-        folders.append(folder)
-        if storage.committed(spark, folder):
-            continue
-        if max_jobs is not None and jobs >= max_jobs:
+    root = f"{out_root}/slices-{settings}"
+    done = set(storage.names(spark, root))
+    starts = [end - dt.timedelta(days=i) for i in range(days, 0, -1)]
+    missing = [day for day in starts if f"day={day:%Y-%m-%d}" not in done]
+    for job, at in enumerate(range(0, len(missing), slices_per_job)):
+        if job == max_jobs:
             return None
-        _slice_rows(articles, lo, hi, keywords, theme, cap).write.mode("overwrite").parquet(folder)
-        jobs += 1
-    stored = spark.read.schema(_slice_schema(articles)).parquet(*folders)
-    return A.title_dedup(stored).select(*ARTICLE_COLUMNS, "seen_ts", "slice_start")
-
-
-def _slice_schema(articles: DataFrame):
-    from pyspark.sql import types as T
-
-    return T.StructType(list(articles.schema.fields) + [
-        T.StructField("seen_ts", T.TimestampType()), T.StructField("slice_start", T.TimestampType()),
-    ])
+        part = missing[at: at + slices_per_job]
+        rows = _slice_rows(articles, part[0], part[-1] + dt.timedelta(days=1), keywords, theme, cap)
+        rows = rows.withColumn("day", F.to_date("slice_start")).where(F.col("day").isin([day.date() for day in part]))
+        draft = fresh_folder(spark, "slice-drafts")
+        rows.repartition("day").write.partitionBy("day").parquet(draft)
+        filled = set(storage.names(spark, draft))
+        for day in part:
+            name = f"day={day:%Y-%m-%d}"
+            if name in filled:
+                storage.move_new(spark, f"{draft}/{name}", f"{root}/{name}")
+            else:
+                storage.make_folder(spark, f"{root}/{name}")
+    wanted = F.col("day").between(F.lit(starts[0].date()), F.lit(starts[-1].date()))
+    schema = T.StructType([*articles.schema.fields, SEEN, T.StructField("slice_start", T.TimestampType()), T.StructField("day", T.DateType())])
+    slices = spark.read.schema(schema).parquet(root).where(wanted)
+    return A.title_dedup(slices).select(*ARTICLE_COLUMNS, "seen_ts", "slice_start")
 
 
 def run_resumable_daily_backfill(spark: SparkSession, tables_dir: str, out_root: str | None = None,

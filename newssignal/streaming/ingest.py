@@ -1,13 +1,13 @@
 """Streaming ingestion of archive rows, price bars and response bodies.
 
 Every stream is a file-source ``readStream`` with a declared schema, processed
-with ``foreachBatch``. Each micro-batch writes its output to a folder named by
-its epoch number with overwrite, so an epoch that is replayed after a failure
-replaces its own output and the sink is exactly-once; the checkpoint location
-records progress, so a stopped stream resumes where it left off. Keyed state
-(titles already stored, bars already stored) lives in those output tables
-rather than in executor memory, so it survives executor loss and can be as
-large as the table.
+with ``foreachBatch``; the checkpoint location records progress, so a stopped stream
+resumes where it left off. Articles and response slices are upserted into stored tables
+with atomic commits (``sources/merge_tables.py``), which read only the buckets that a batch
+touches; a replayed batch improves nothing there and changes nothing. Other output goes to
+a folder named by the epoch number with overwrite, so a replayed epoch replaces its own.
+Keyed state lives in these tables rather than in executor memory, so it survives executor
+loss and can be as large as the table.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newssignal.functions.numeric import nan_to_null
 from newssignal.operators import articles as A
+from newssignal.session import stored
 from newssignal.sources import responses as R
 from newssignal.sources import storage
-from newssignal.sources.tables import ARTICLE_COLUMNS, SCHEMAS, RESPONSE_ARTICLE_FIELDS
+from newssignal.sources.merge_tables import MergeStore, Table
+from newssignal.sources.tables import ARTICLE_COLUMNS, SCHEMAS
 
 TITLE_TABLE_COLUMNS = ARTICLE_COLUMNS + ["seen_ts"]
 
@@ -76,43 +79,36 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return won.select(*[F.col("title") if c == "title" else F.col(f"_w.{c}").alias(c) for c in TITLE_TABLE_COLUMNS])
 
 
-def ingest_articles_batch(batch: DataFrame, epoch: int, table: str, quarantine: str,
-                          language: str = "English", correct: bool = False) -> DataFrame:
-    """Store the titles of this batch not stored before; quarantine rows with a bad seen time.
+ARRIVAL_ORDER = ["fetched_at", "seen_ts", "domain", "url"]
 
-    Files normally come in the order of their fetch times. With ``correct``, a copy that
-    was fetched before the stored one but comes after it is stored as well, for the
-    reader to prefer. Returns the rows newly stored by this epoch.
-    """
-    spark = batch.sparkSession
-    rows = A.with_seen_ts(batch).persist()
-    try:
-        _write_epoch(rows.where(F.col("seen_ts").isNull()).select(*ARTICLE_COLUMNS), quarantine, epoch)
-        good = A.language_filter(rows.where(F.col("seen_ts").isNotNull()), language)
-        winners = first_arrivals(good)
-        stored = earlier_epochs(spark, table, epoch)
-        if stored is not None:
-            known = winners["title"].eqNullSafe(stored["title"])
-            if correct:
-                order = ("fetched_at", "seen_ts", "domain", "url")
-                known &= F.struct(*[stored[c] for c in order]) <= F.struct(*[winners[c] for c in order])
-            winners = winners.join(stored, known, "left_anti")
-        _write_epoch(winners, table, epoch)
-    finally:
-        rows.unpersist()
-    return spark.read.parquet(epoch_path(table, epoch))
+
+def usable_articles(batch: DataFrame, epoch: int, quarantine: str, language: str = "English") -> DataFrame:
+    """The batch's first copy of each title; rows with a bad seen time go to ``quarantine``."""
+    rows = A.with_seen_ts(batch)
+    _write_epoch(rows.where(F.col("seen_ts").isNull()).select(*ARTICLE_COLUMNS), quarantine, epoch)
+    return first_arrivals(A.language_filter(rows.where(F.col("seen_ts").isNotNull()), language))
+
+
+def arrival_store(spark: SparkSession, root: str) -> MergeStore:
+    schema = T.StructType([*SCHEMAS["articles"].fields, T.StructField("seen_ts", T.TimestampType())])
+    return MergeStore(spark, f"{root}/titles", {"titles": Table(schema, ["title"], first_arrivals)})
+
+
+def ingest_articles_batch(batch: DataFrame, epoch: int, root: str) -> None:
+    """Store titles that are new, and copies fetched before the stored one whose file came later."""
+    store = arrival_store(batch.sparkSession, root)
+    copies = usable_articles(batch, epoch, f"{root}/quarantine")
+    store.commit({"titles": stored(store.improved("titles", copies, ARRIVAL_ORDER), "arrived-titles")})
 
 
 def streaming_article_ingest(spark: SparkSession, tables_dir: str, root: str, once: bool = False,
                              max_files: int | None = None) -> DataFrame:
     """Ingest the archive stream into a title-unique English table under ``root``."""
-    table, quarantine = f"{root}/titles", f"{root}/quarantine"
     run_batches(
-        table_stream(spark, tables_dir, "articles", max_files),
-        lambda b, e: ingest_articles_batch(b, e, table, quarantine, correct=True),
+        table_stream(spark, tables_dir, "articles", max_files), lambda b, e: ingest_articles_batch(b, e, root),
         f"{root}/checkpoint", once,
     )
-    return first_arrivals(read_epochs(spark, table))
+    return arrival_store(spark, root).read("titles").select(*TITLE_TABLE_COLUMNS)
 
 
 # ----------------------------------------------------------------------------
@@ -135,10 +131,10 @@ def ingest_bars_batch(batch: DataFrame, epoch: int, table: str) -> None:
         F.date_format("open_time", "yyyy-MM").alias("month"),
     ).persist()
     try:
-        stored = earlier_epochs(spark, table, epoch)
-        if stored is not None:
+        kept = earlier_epochs(spark, table, epoch)
+        if kept is not None:
             months = [r["month"] for r in bars.select("month").distinct().collect()]
-            earlier = stored.where(F.col("month").isin(months)).select("symbol", "open_time")
+            earlier = kept.where(F.col("month").isin(months)).select("symbol", "open_time")
             bars = bars.join(earlier, ["symbol", "open_time"], "left_anti")
         bars.write.mode("overwrite").partitionBy("month").parquet(epoch_path(table, epoch))
     finally:
@@ -162,32 +158,36 @@ def streaming_bar_ingest(spark: SparkSession, tables_dir: str, root: str, once:
 SLICE_KEY = ["query", "slice_start", "slice_unit"]
 
 
+FETCH_ORDER = ["fetched_at", "response_id"]
+
+
+def _latest_fetches(rows: DataFrame) -> DataFrame:
+    last = rows.groupBy(*SLICE_KEY).agg(F.max(F.struct(*FETCH_ORDER, "articles")).alias("fetch"))
+    return last.select(*SLICE_KEY, "fetch.*")
+
+
+def slice_store(spark: SparkSession, root: str) -> MergeStore:
+    """The articles of each slice's latest accepted fetch, one row for each slice."""
+    fields = [f for f in SCHEMAS["responses"].fields if f.name in (*SLICE_KEY, *FETCH_ORDER)]
+    schema = T.StructType([*fields, T.StructField("articles", T.ArrayType(R.ARTICLE_STRUCT))])
+    return MergeStore(spark, f"{root}/slices", {"slices": Table(schema, SLICE_KEY, _latest_fetches)})
+
+
 def ingest_responses_batch(batch: DataFrame, epoch: int, root: str) -> None:
-    """Record each accepted body's articles and fetch time; rejected bodies go to a side table.
+    """Upsert the slices whose accepted bodies are the latest so far; rejected bodies go to a side table.
 
-    The slice table keeps every accepted fetch; ``latest_slice_articles`` reads the
-    rows of each slice's latest fetch, so a later fetch replaces the earlier one's
-    rows entirely and a rejected body replaces nothing.
+    A later fetch replaces the earlier one's articles entirely and a rejected body replaces nothing.
     """
-    parsed = R.parsed_bodies(batch).persist()
-    try:
-        _write_epoch(parsed.where(~F.col("accepted")).select("response_id", "reason", "body"),
-                     f"{root}/rejected", epoch)
-        accepted = parsed.where(F.col("accepted"))
-        _write_epoch(accepted.select(*SLICE_KEY, "response_id", "fetched_at"), f"{root}/fetches", epoch)
-        _write_epoch(R.flatten_articles(accepted, keep=("response_id",)), f"{root}/articles", epoch)
-    finally:
-        parsed.unpersist()
+    parsed = R.parsed_bodies(batch)
+    _write_epoch(parsed.where(~F.col("accepted")).select("response_id", "reason", "body"), f"{root}/rejected", epoch)
+    store = slice_store(batch.sparkSession, root)
+    latest = _latest_fetches(parsed.where("accepted").select(*SLICE_KEY, *FETCH_ORDER, "articles"))
+    store.commit({"slices": stored(store.improved("slices", latest, FETCH_ORDER, largest=True), "fetched-slices")})
 
 
 def latest_slice_articles(spark: SparkSession, root: str) -> DataFrame:
-    fetches = read_epochs(spark, f"{root}/fetches")
-    latest = fetches.groupBy(*SLICE_KEY).agg(F.max(F.struct("fetched_at", "response_id")).alias("_l"))
-    winners = latest.select(*SLICE_KEY, F.col("_l.response_id").alias("response_id"))
-    articles = read_epochs(spark, f"{root}/articles")
-    return winners.join(articles, "response_id", "inner").select(
-        *SLICE_KEY, "response_id", "position", *RESPONSE_ARTICLE_FIELDS
-    )
+    slices = slice_store(spark, root).read("slices").withColumn("accepted", F.lit(True))
+    return R.flatten_articles(slices, keep=(*SLICE_KEY, "response_id"))
 
 
 def streaming_response_ingest(spark: SparkSession, tables_dir: str, root: str, once: bool = False,

@@ -1,8 +1,8 @@
 """Streaming tone aggregates: per-hour outlet sums with a lateness limit, and morning tone.
 
-Both keep exact decimal partial sums per micro-batch in epoch folders, so the
-final figures are plain sums over the partials and do not depend on how the
-stream was cut into batches or how often it was restarted.
+Both keep exact decimal partial sums of each micro-batch, so the final figures are plain
+sums over them and do not depend on how the stream was cut into batches, in which order
+its files came or how often it was restarted.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 from newssignal.functions.numeric import SCORE_SUM_TYPE
 from newssignal.operators import articles as A
 from newssignal.operators.sentiment import sum_scores, with_base_sentiment
-from newssignal.sources.tables import ARTICLE_COLUMNS
+from newssignal.session import stored
+from newssignal.sources.merge_tables import MergeStore, Table
+from newssignal.sources.tables import ARTICLE_COLUMNS, SCHEMAS
 from newssignal.streaming.ingest import (
-    _write_epoch, earlier_epochs, ingest_articles_batch, read_epochs, run_batches, table_stream,
+    _write_epoch, earlier_epochs, read_epochs, run_batches, table_stream, usable_articles,
 )
 
 DEFAULT_LATENESS_HOURS = 48
@@ -97,16 +99,48 @@ def streaming_hourly_outlet_sentiment(spark: SparkSession, tables_dir: str, root
     return totals.select("date", "domain", "count", "daily_sentiment")
 
 
+MORNING_ORDER = ["fetched_at", "seen_ts", "domain", "url"]
+
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    first = rows.groupBy("title").agg(F.min(F.struct(*MORNING_ORDER)).alias("copy"))
+    return first.select("title", "copy.*")
+
+
+def _summed_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("join_date").agg(
+        F.sum("total").cast(SCORE_SUM_TYPE).alias("total"), F.sum("articles").alias("articles")
+    )
+
+
+def morning_store(spark: SparkSession, root: str) -> MergeStore:
+    """Morning tone per day, beside the copy of each title that it may count."""
+    titles = T.StructType([f for f in SCHEMAS["articles"].fields if f.name in ("title", "fetched_at", "domain", "url")])
+    titles.add("seen_ts", T.TimestampType())
+    days = T.StructType([
+        T.StructField("join_date", T.DateType()), T.StructField("total", SCORE_SUM_TYPE), T.StructField("articles", T.LongType()),
+    ])
+    return MergeStore(spark, f"{root}/morning", {
+        "titles": Table(titles, ["title"], _first_copies), "days": Table(days, ["join_date"], _summed_days),
+    })
+
+
 def morning_batch(batch: DataFrame, epoch: int, root: str, lexicon: DataFrame, outlets: Sequence[str],
                   cutoff: int = 12) -> None:
-    """Add the morning tone of this batch's newly stored titles to per-day partial sums."""
-    new_rows = ingest_articles_batch(batch, epoch, f"{root}/titles", f"{root}/quarantine")
-    morning = new_rows.where(F.col("domain").isin(list(outlets)) & (F.hour("seen_ts") < cutoff))
-    scored = with_base_sentiment(morning, lexicon)
-    partial = scored.groupBy(F.to_date("seen_ts").alias("join_date")).agg(
-        sum_scores("sentiment").alias("total"), F.count(F.lit(1)).alias("articles")
+    """Change each day's morning tone by the titles whose first-fetched copy changes with this batch."""
+    store = morning_store(batch.sparkSession, root)
+    copies = usable_articles(batch, epoch, f"{root}/quarantine").select("title", *MORNING_ORDER)
+    changes = stored(store.improved("titles", copies, MORNING_ORDER), "arrived-titles")
+    sides = F.array(
+        F.struct(F.lit(1).alias("sign"), "seen_ts", "domain"),
+        F.struct(F.lit(-1).alias("sign"), F.col("replaced.seen_ts").alias("seen_ts"), F.col("replaced.domain").alias("domain")),
     )
-    _write_epoch(partial, f"{root}/partials", epoch)
+    moves = changes.select("title", F.inline(sides))
+    moves = moves.where(F.col("domain").isin(list(outlets)) & (F.hour("seen_ts") < cutoff))
+    days = with_base_sentiment(moves, lexicon).groupBy(F.to_date("seen_ts").alias("join_date")).agg(
+        sum_scores(F.col("sign") * F.col("sentiment")).cast(SCORE_SUM_TYPE).alias("total"), F.sum("sign").alias("articles")
+    )
+    store.commit({"titles": changes, "days": stored(days, "morning-changes")})
 
 
 def streaming_morning_sentiment(spark: SparkSession, tables_dir: str, root: str, lexicon: DataFrame,
@@ -118,8 +152,5 @@ def streaming_morning_sentiment(spark: SparkSession, tables_dir: str, root: str,
         lambda b, e: morning_batch(b, e, root, lexicon, outlets, cutoff),
         f"{root}/checkpoint", once,
     )
-    partials = read_epochs(spark, f"{root}/partials")
-    out = partials.groupBy("join_date").agg(
-        F.sum("total").cast(SCORE_SUM_TYPE).cast("double").alias("sentiment"), F.sum("articles").alias("articles")
-    )
-    return out.where(F.col("articles") > 0).select("join_date", "sentiment", F.col("articles").cast(T.LongType()).alias("articles"))
+    days = morning_store(spark, root).read("days").where(F.col("articles") > 0)
+    return days.select("join_date", F.col("total").cast("double").alias("sentiment"), "articles")

@@ -113,3 +113,21 @@ def test_morning_sentiment(spark, stream_dir, whole):
     expected = scored.groupBy(F.to_date("seen_ts").alias("join_date")).agg(
         F.sum("sentiment").cast("double").alias("sentiment"), F.count(F.lit(1)).alias("articles"))
     assert rows(got) == rows(expected)
+
+
+def test_files_may_come_in_any_order(spark, whole, tmp_path):
+    """The later half of the archive arrives first: titles still keep the copy that was fetched first."""
+    t, root = whole, fresh_folder(spark, "t-late-files")
+    outlets = [r[0] for r in t.articles.groupBy("domain").count().orderBy(F.desc("count")).limit(5).collect()]
+    late = F.col("fetched_at") >= F.lit("2023-03-01").cast("timestamp")
+    for number, part in enumerate((late, ~late)):
+        t.articles.where(part).toPandas().to_parquet(tmp_path / f"articles-{number}.parquet", index=False, coerce_timestamps="us")
+        time.sleep(0.05)
+    won = ingest.first_arrivals(A.language_filter(A.valid_seen(t.articles)))
+    got = ingest.streaming_article_ingest(spark, str(tmp_path), f"{root}/titles", max_files=1)
+    assert rows(got) == rows(won.select(*got.columns))
+    scored = with_base_sentiment(won.where(F.col("domain").isin(outlets) & (F.hour("seen_ts") < 12)), t.lexicon)
+    expected = scored.groupBy(F.to_date("seen_ts").alias("join_date")).agg(
+        F.sum("sentiment").cast("double").alias("sentiment"), F.count(F.lit(1)).alias("articles"))
+    got = sentiment.streaming_morning_sentiment(spark, str(tmp_path), f"{root}/tone", t.lexicon, outlets, max_files=1)
+    assert rows(got) == rows(expected)

@@ -1,36 +1,51 @@
 """Personal data in texts: fixed formats first, then identifiers that only their context gives away.
 
 Four kinds are found by format: email addresses, IP addresses, payment cards and
-international phone numbers. These seeds teach patterns: the words around them.
-Strings that look like an identifier but fail its format (a number without a country
-code, an address without a full domain) are instances of unknown standing. Patterns and instances form a graph
-that Spark scores in turns: a pattern is as reliable as its instances, an instance
-as its patterns. Instances that reach ``MIN_SCORE`` through several reliable
-patterns are added to the spans; the seeds' own spans always stay.
-
-Offsets are code points, ends exclusive. Null and empty texts have no spans. The
-text is read whole, once. Repeated rows each keep their row; in the graph they count
-as one instance. Without seeds, nothing is added.
+international phone numbers. These seeds teach patterns, the one or two words before them.
+Patterns that mostly stand before identifiers propose whatever fills their slot elsewhere: a
+number without a country code, an address in a form of its own. Patterns and fillers form a
+graph that Spark scores in turns: a pattern is as reliable as its fillers, a filler as its
+patterns. Fillers that reach ``MIN_SCORE`` are identifiers wherever they occur, and the words
+before them there teach new patterns for the next round. The seeds' own spans always stay.
+
+A text is read whole, once for its formats and then once for each question about all words,
+which bitmaps of a fixed size answer: which words stand in a pattern's slot, and where a new
+identifier occurs. Bitmaps let a few others through; joins on 64-bit hashes drop these. If no
+pattern is reliable, which one count tells, that is the end.
+
+Offsets are code points, ends exclusive. Null and empty texts have no spans. Very long texts
+take time in proportion. Repeated rows get equal spans and count as one instance. Without
+seeds, nothing is added.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
+from string import punctuation
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newssignal.llm.tables import read_table
+from xxhash import xxh3_64_intdigest
+
+from newssignal.llm.tables import read_table, slices
+from newssignal.llm.word_hashes import hash_words, mix
 from newssignal.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
+ROUNDS = 2
 TURNS = 3
-# An added instance needs this score, and patterns seen with so many different seeds.
+# An added identifier needs this score, and a pattern so many different identifiers behind it,
+# which fill at least this share of its slots.
 MIN_SCORE = 0.9
 MIN_SEEDS = 3
+MIN_SHARE = 0.2
+MIN_LENGTH = 5
+BITMAP = 1 << 22
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,9 +54,11 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _OTHER_ADDRESS = re.compile(r"[^\x20\x09-\x0D@]{1,64}@[^\x20\x09-\x0D@]{1,255}")
 _OTHER_NUMBER = re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9])++")
-_NOT_WORD = re.compile(r"^\W+|\W+$")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_CUT_WORD = re.compile(r"[^\x20\x09-\x0D]+\Z")
 
-_FOUND = "kind int, known boolean, start int, end int, instance long, cues array<string>"
+_FOUND = "kind int, start int, end int, instance long, cues array<long>"
+_SLOTS = "row long, start int, end int, instance long, first long, cue long"
 
 Span = tuple[int, int, int]
 
@@ -83,42 +100,40 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
-def other_spans(text: str, known: list[Span]) -> list[Span]:
-    """Strings built like an identifier of some kind that no known span overlaps."""
-    found = [(0, *m.span()) for m in _OTHER_ADDRESS.finditer(text)] if "@" in text else []
-    for m in _OTHER_NUMBER.finditer(text):
-        if len(m[0]) < 7 or not 7 <= (n := len(_digits(m[0]))) <= 19:
-            continue
-        # 16 digits and more without a valid check digit, or dotted numbers over 255, are something else
-        if n <= 15 and m[0].count(".") != 3:
-            found.append((3, *m.span()))
-    taken = sorted(span[1:] for span in known)
-    return [s for s in found if not any(a < s[2] and s[1] < b for a, b in taken)]
+def _hash(text: str) -> int:
+    return int(np.uint64(xxh3_64_intdigest(text.encode())).view(np.int64))
+
+
+def _cues(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every place in a row of word hashes, the cues of the one and of the two words before it (0: none)."""
+    one, two = np.zeros((2, len(words)), np.uint64)
+    one[1:] = mix(words[:-1] + np.uint64(1))
+    two[2:] = mix(mix(words[:-2]) + words[1:-1])
+    return one.view(np.int64), two.view(np.int64)
+
 
+def _hashed_words(text: str) -> np.ndarray:
+    return hash_words(text.encode().lower().split())
 
-def context_cues(text: str, start: int, end: int) -> list[str]:
-    """Lexical patterns around a span: the word before, the two before, and the words on both sides."""
-    before = [_NOT_WORD.sub("", w).lower() for w in text[max(0, start - 80):start].split()[-2:]]
-    after = [_NOT_WORD.sub("", w).lower() for w in text[end:end + 40].split()[:1]]
-    one, two, right = (before or ["^"])[-1], " ".join(before), (after or ["$"])[0]
-    return [f"before {one}", f"before two {two}", f"around {one} _ {right}"]
+
+def _hashed_bare_words(text: str) -> np.ndarray:
+    return hash_words([word.strip(punctuation.encode()) for word in text.encode().lower().split()])
 
 
 def _findings(text: str) -> list[dict]:
-    known = base_spans(text)
-    rows = [(True, *s) for s in known] + [(False, *s) for s in other_spans(text, known)]
-    return [
-        {
-            "kind": kind, "known": seed, "start": start, "end": end,
-            "instance": int.from_bytes(blake2b(text[start:end].encode(), digest_size=8).digest(), "big", signed=True),
-            "cues": context_cues(text, start, end),
-        }
-        for seed, kind, start, end in rows
-    ]
+    """Seeds with the cues before them."""
+    rows = []
+    for kind, start, end in base_spans(text):
+        # whole words before the seed; a few hundred characters hold two of them
+        before = _CUT_WORD.sub("", text[max(0, start - 300): start])
+        cues = _cues(np.append(_hashed_words(before)[-2:], np.uint64(0)))
+        cues = [int(c[-1]) for c in cues if c[-1]]
+        rows.append({"kind": kind, "start": start, "end": end, "instance": _hash(text[start:end]), "cues": cues})
+    return rows
 
 
-def find_candidates(text: Column) -> Column:
-    """Array of seeds and of look-alikes in a text, with the patterns around each."""
+def find_seeds(text: Column) -> Column:
+    """Array of everything that the formats match in a text, with the cues before it."""
 
     @F.pandas_udf(f"array<struct<{_FOUND.replace(' ', ': ').replace(',:', ',')}>>")
     def find(texts: pd.Series) -> pd.Series:
@@ -127,18 +142,116 @@ def find_candidates(text: Column) -> Column:
     return find.asNondeterministic()(text)
 
 
-def score_instances(found: DataFrame, turns: int = TURNS) -> DataFrame:
-    """(kind, instance) of the look-alikes that their contexts confirm.
+def _filler(text: str, start: int, end: int, seeds: dict[int, int]) -> tuple[int, int] | None:
+    """What stands at a word: a seed, else a run of numbers or an address, else the bare word.
+
+    All but seeds need ``MIN_LENGTH`` characters, a digit or @ among them.
+    """
+    for at in range(start, min(end, start + 3)):
+        if at in seeds:
+            return at, seeds[at]
+    found = _OTHER_ADDRESS.match(text, start) or _OTHER_NUMBER.match(text, start)
+    if found:
+        start, end = found.span()
+    bare = text[start:end].lstrip(punctuation)
+    start, bare = end - len(bare), bare.rstrip(punctuation)
+    if len(bare) < MIN_LENGTH or not any(c.isdigit() or c == "@" for c in bare):
+        return None
+    return start, start + len(bare)
+
+
+def _marks(hashes: np.ndarray) -> np.ndarray:
+    marks = np.zeros(BITMAP, bool)
+    marks[hashes.view(np.uint64) % np.uint64(BITMAP)] = True
+    return marks
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """Marks of a column of hashes, put together in the tasks; its size doesn't depend on their number."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(BITMAP, bool)
+        for batch in batches:
+            marks |= _marks(batch[0].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(marks).tobytes()], pa.binary())], ["marks"])
+
+    marks = np.zeros(BITMAP, bool)
+    for row in hashes.coalesce(8).mapInArrow(mark, "marks binary").toLocalIterator():
+        marks |= np.unpackbits(np.frombuffer(row["marks"], np.uint8)).astype(bool)
+    return marks
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return marks[hashes.view(np.uint64) % np.uint64(BITMAP)]
+
+
+def _count_cues(marks: np.ndarray):
+    """How often each marked cue stands before a word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            seen = [c[_marked(marks, c) & (c != 0)] for t in batch["text"].to_pylist() if t for c in _cues(_hashed_words(t))]
+            cues, times = np.unique(np.concatenate([np.zeros(0, np.int64), *seen]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cues), pa.array(times)], ["cue", "times"])
+
+    return count
+
+
+def _read_slots(cue_marks: np.ndarray | None, word_marks: np.ndarray | None):
+    """What stands after a marked cue or begins with a marked word, once for each cue before it."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            out = []
+            for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                words = _hashed_words(text) if text else np.zeros(0, np.uint64)
+                cues = _cues(words)
+                hits = np.zeros(len(words), bool)
+                if text and cue_marks is not None:
+                    hits |= _marked(cue_marks, cues[0]) | _marked(cue_marks, cues[1])
+                if text and word_marks is not None:
+                    hits |= _marked(word_marks, _hashed_bare_words(text))
+                if not hits.any():
+                    continue
+                seeds = {start: end for _, start, end in base_spans(text)}
+                for i, word in enumerate(_WORD.finditer(text)):
+                    if hits[i] and (span := _filler(text, *word.span(), seeds)):
+                        filler = text[slice(*span)]
+                        first = int(_hashed_bare_words(filler)[:1].view(np.int64)[0])
+                        out += [(row, *span, _hash(filler), first, int(c[i])) for c in cues]
+            types = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()
+            columns = zip(*out, strict=True) if out else [[]] * 6
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], [f.split()[0] for f in _SLOTS.split(", ")]
+            )
+
+    return read
+
+
+def reliable_patterns(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """(kind, cue) that stand before several of the ``known`` identifiers and not too often before other words.
+
+    ``known`` has a row for each occurrence of an identifier and cue before it: kind, cue, instance.
+    """
+    backed = stored(known.groupBy("kind", "cue").agg(
+        F.count_distinct("instance").alias("seeds"), F.count(F.lit(1)).alias("filled")
+    ).where(F.col("seeds") >= MIN_SEEDS), "backed-patterns")
+    if backed.isEmpty():
+        return backed.select("kind", "cue")
+    times = texts.mapInArrow(_count_cues(_bitmap(backed.select("cue"))), "cue long, times long")
+    times = times.groupBy("cue").agg(F.sum("times").alias("times"))
+    return stored(
+        backed.join(times, "cue").where(F.col("filled") >= MIN_SHARE * F.col("times")).select("kind", "cue"), "patterns"
+    )
+
+
+def score_instances(links: DataFrame, turns: int = TURNS) -> DataFrame:
+    """(kind, instance) of the fillers that their patterns confirm.
 
-    ``found`` has a row for each occurrence: kind, known, instance, cues. A pattern's
-    reliability is the summed score of its different instances over their number plus
-    one; an instance's score is the chance that not all of its reliable patterns err.
+    ``links`` holds each kind, cue, instance once, and ``known``. A pattern's reliability is the
+    summed score of its fillers over their number plus one; a filler's score is the chance that
+    not all of its patterns err.
     """
-    links = found.select("kind", "instance", "known", F.explode("cues").alias("cue")).distinct()
-    links = stored(links, "pattern-links")
-    seeds = links.where("known").groupBy("kind", "cue").agg(F.count_distinct("instance").alias("seeds"))
-    backed = seeds.where(F.col("seeds") >= MIN_SEEDS).select("kind", "cue")
-    links = stored(links.join(backed, ["kind", "cue"]), "backed-links")
     scores = links.where(~F.col("known")).select("kind", "instance").distinct().withColumn("score", F.lit(0.0))
     for _ in range(turns):
         weighed = links.join(scores, ["kind", "instance"], "left").withColumn(
@@ -156,6 +269,37 @@ def score_instances(found: DataFrame, turns: int = TURNS) -> DataFrame:
     return scores.where(F.col("score") >= MIN_SCORE).select("kind", "instance")
 
 
+def learn_from_context(texts: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame | None:
+    """(row, kind, start, end) of identifiers that only context gives away, or None.
+
+    ``texts`` holds row and text, ``seeds`` the known identifiers like ``reliable_patterns`` takes them.
+    """
+    known, found = seeds.select("kind", "cue", "instance"), None
+    for _ in range(rounds):
+        patterns = reliable_patterns(texts, known)
+        if patterns.isEmpty():
+            break
+        slots = stored(texts.mapInArrow(_read_slots(_bitmap(patterns.select("cue")), None), _SLOTS), "slots")
+        identified = known.select("kind", "instance").distinct().withColumn("known", F.lit(True))
+        links = slots.join(patterns, "cue").select("kind", "cue", "instance").distinct().join(
+            identified, ["kind", "instance"], "left"
+        ).withColumn("known", F.coalesce("known", F.lit(False)))
+        # what is known as one kind isn't taken for another
+        other = identified.select("instance").distinct().withColumn("taken", F.lit(True))
+        links = links.join(other, "instance", "left").where(F.col("known") | F.col("taken").isNull()).drop("taken")
+        fresh = stored(score_instances(stored(links, "pattern-links")), "new-identifiers")
+        if fresh.isEmpty():
+            break
+        # the words that the new identifiers begin with tell where else they occur
+        first = slots.join(fresh, "instance").select("first").distinct()
+        again = texts.mapInArrow(_read_slots(None, _bitmap(first)), _SLOTS)
+        everywhere = stored(again.join(fresh, "instance"), "occurrences")
+        known = known.unionByName(everywhere.where("cue <> 0").select("kind", "cue", "instance"))
+        spans = everywhere.select("row", "kind", "start", "end").distinct()
+        found = spans if found is None else found.unionByName(spans)
+    return found
+
+
 def _joined(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     text = F.transform(
@@ -171,23 +315,21 @@ def _count(kind: int) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id, ``base`` and ``spans``: arrays of (kind, start, end), the second with what context added.
 
-    The result is stored, as it is read several times. Texts are scanned once.
+    The result is stored, as it is read several times.
     """
     # ``row`` keeps documents apart that share an id
-    found = stored(docs.select("doc_id", find_candidates(F.col("text")).alias("found")).select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), "found"
-    ), "identifiers")
-    single = found.select("row", F.inline("found"))
-    confirmed = score_instances(single)
-    added = single.where(~F.col("known")).join(confirmed, ["kind", "instance"]).groupBy("row").agg(
-        F.collect_list(F.struct("kind", "start", "end")).alias("added")
-    )
+    row = F.xxhash64("doc_id", "text").alias("row")
+    found = stored(docs.select("doc_id", row, find_seeds(F.col("text")).alias("found")), "identifiers")
+    seeds = found.select(F.inline("found")).select("kind", "instance", F.explode("cues").alias("cue"))
+    added = learn_from_context(docs.select(row, "text"), seeds)
     base = F.transform(
-        F.filter("found", lambda s: s["known"]),
-        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
+        "found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     )
-    return found.join(added, "row", "left").select(
-        "doc_id", base.alias("base"), F.concat(base, F.coalesce("added", F.array())).alias("spans")
+    if added is None:
+        return found.select("doc_id", base.alias("base"), base.alias("spans"))
+    listed = added.groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
+    return found.join(listed, "row", "left").select(
+        "doc_id", base.alias("base"), F.array_union(base, F.coalesce("added", F.array())).alias("spans")
     )
 
 

@@ -9,13 +9,14 @@ below 1, and most documents share nothing. So the join narrows in three steps:
    document names its fullest ranges by their content, somewhat more than could differ;
    every linked pair then has several names in common. Documents that share too few
    names with others have no link. The rest are connected to regions by their common
-   names. Equal documents are represented by one of them.
+   names. Equal documents are represented by one of them. Regions too large for a task
+   are divided once more, by the n-grams that are rarest within them.
 2. Parts. A region too large for a task is dealt into parts that all get a copy of its
    first document as the common pivot. Documents that their part doesn't connect to
    that pivot go to every part, since their links may lie anywhere.
-3. Pivots. Within a part, pivots measure their distance to all documents, link those
-   within the radius and form Voronoi cells. Documents of different groups are compared
-   only where their distances to every pivot differ by no more than the radius.
+3. Pivots. Within a part, pivots measure their distance to all documents and link those
+   within the radius. Documents of different groups are compared only where their
+   distances to every pivot differ by no more than the radius.
 
 The groups of linked documents are exact; links inside a group that is already
 connected are not listed, so a group costs as much as its size, not its square.
@@ -33,7 +34,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newssignal.llm.tables import read_table, slices
@@ -232,6 +233,51 @@ def _link_part(n: int, percent: int):
     return link
 
 
+def _shingle_rows(n: int):
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [shingle_hashes(t, n) for t in batch["text"].to_pylist()]
+            sizes = np.array([len(s) for s in sets], np.int64)
+            values = np.concatenate(sets).view(np.int64)
+            keys = [pa.array(np.repeat(batch[c].to_numpy(), sizes)) for c in ("region", "doc_id")]
+            yield pa.RecordBatch.from_arrays(
+                [*keys, pa.array(values), pa.array(np.repeat(sizes, sizes))], ["region", "doc_id", "shingle", "size"]
+            )
+
+    return shingles
+
+
+def _divided(members: DataFrame, texts: DataFrame, n: int, percent: int, part_rows: int) -> DataFrame:
+    """``members`` with regions too large for a task divided further where no link can cross.
+
+    Documents that only share a passage or a template fall into one region, though few of them
+    are linked. Order the n-grams by how many documents of the region hold them. Two linked
+    sets differ in so few that their rarest ones, somewhat more than may differ, have one in
+    common. So only documents that share one of their rarest n-grams stay connected.
+    """
+    sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+    large = stored(members.join(sizes.where(F.col("n") > part_rows), "region").select("region", "doc_id"), "large-regions")
+    if large.isEmpty():
+        return members
+    rows = stored(large.hint("merge").join(texts, "doc_id").mapInArrow(
+        _shingle_rows(n), "region long, doc_id long, shingle long, size long"
+    ), "region-shingles")
+    held = rows.groupBy("region", "shingle").agg(F.count(F.lit(1)).alias("held"))
+    rarest = Window.partitionBy("region", "doc_id").orderBy("held", "shingle")
+    # a partner holds all but these at least
+    others = F.floor(F.col("size") * (100 - percent) / 100) + 1
+    kept = rows.join(held.hint("merge"), ["region", "shingle"]).withColumn("place", F.row_number().over(rarest)).where(
+        (F.col("place") <= others) & (F.col("held") > 1)
+    )
+    kept = stored(kept.select("region", "shingle", "doc_id"), "rarest-shingles")
+    first = kept.groupBy("region", "shingle").agg(F.min("doc_id").alias("dst"))
+    edges = kept.join(first.hint("merge"), ["region", "shingle"]).where(F.col("doc_id") != F.col("dst"))
+    finer = connected_components(edges.select(F.col("doc_id").alias("src"), "dst").distinct())
+    return members.join(large.select("region").distinct(), "region", "left_anti").unionByName(
+        finer.select(F.col("component").alias("region"), F.col("node").alias("doc_id"))
+    )
+
+
 def _link_regions(members: DataFrame, texts: DataFrame, n: int, percent: int, part_rows: int) -> DataFrame:
     """Links (src, dst) within regions; ``members`` holds region and doc_id of different documents."""
     sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("pivot"))
@@ -299,6 +345,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = WORDS, percent: int = PERCEN
     members = regions.join(twins, F.col("node") == F.col("doc_id")).select(
         F.col("component").alias("region"), F.col("first").alias("doc_id")
     ).distinct()
+    members = _divided(stored(members, "region-members"), texts, n, percent, part_rows)
     groups = connected_components(_link_regions(members, texts, n, percent, part_rows))
     return twins.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")

@@ -34,9 +34,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newssignal.llm.bitmaps import bitmap, marked
 from newssignal.llm.tables import read_table, slices
 from newssignal.llm.word_hashes import hash_words, mix, rolling
 from newssignal.operators.graph import connected_components
@@ -233,45 +234,61 @@ def _link_part(n: int, percent: int):
     return link
 
 
-def _shingle_rows(n: int):
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_sets(n: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [shingle_hashes(t, n) for t in batch["text"].to_pylist()]
-            sizes = np.array([len(s) for s in sets], np.int64)
-            values = np.concatenate(sets).view(np.int64)
+            packed = pa.array([shingle_hashes(t, n).tobytes() for t in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["region"], batch["doc_id"], packed], ["region", "doc_id", "shingles"])
+
+    return pack
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        shingles, held = np.unique(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int64), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(held)], ["shingle", "held"])
+
+
+def _rarest_shingles(common: np.ndarray, percent: int):
+    """So many n-grams of each set that a linked one holds one of them at least, the common ones last."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            picked = []
+            for packed in batch["shingles"].to_pylist():
+                shingles = np.frombuffer(packed, np.int64)
+                # a partner lacks at most this many
+                others = len(shingles) * (100 - percent) // 100
+                picked.append(shingles[np.lexsort((shingles, marked(common, shingles)))[: others + 1]])
+            sizes = [len(p) for p in picked]
             keys = [pa.array(np.repeat(batch[c].to_numpy(), sizes)) for c in ("region", "doc_id")]
             yield pa.RecordBatch.from_arrays(
-                [*keys, pa.array(values), pa.array(np.repeat(sizes, sizes))], ["region", "doc_id", "shingle", "size"]
+                [*keys, pa.array(np.concatenate([np.zeros(0, np.int64), *picked]))], ["region", "doc_id", "shingle"]
             )
 
-    return shingles
+    return pick
 
 
 def _divided(members: DataFrame, texts: DataFrame, n: int, percent: int, part_rows: int) -> DataFrame:
     """``members`` with regions too large for a task divided further where no link can cross.
 
     Documents that only share a passage or a template fall into one region, though few of them
-    are linked. Order the n-grams by how many documents of the region hold them. Two linked
-    sets differ in so few that their rarest ones, somewhat more than may differ, have one in
-    common. So only documents that share one of their rarest n-grams stay connected.
+    are linked. Put every set into one order, n-grams that many documents hold last. Two linked
+    sets differ in so few that their first ones, one more than may differ, have one in common.
+    So only documents that share one of these stay connected.
     """
     sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
     large = stored(members.join(sizes.where(F.col("n") > part_rows), "region").select("region", "doc_id"), "large-regions")
     if large.isEmpty():
         return members
-    rows = stored(large.hint("merge").join(texts, "doc_id").mapInArrow(
-        _shingle_rows(n), "region long, doc_id long, shingle long, size long"
-    ), "region-shingles")
-    held = rows.groupBy("region", "shingle").agg(F.count(F.lit(1)).alias("held"))
-    rarest = Window.partitionBy("region", "doc_id").orderBy("held", "shingle")
-    # a partner holds all but these at least
-    others = F.floor(F.col("size") * (100 - percent) / 100) + 1
-    kept = rows.join(held.hint("merge"), ["region", "shingle"]).withColumn("place", F.row_number().over(rarest)).where(
-        (F.col("place") <= others) & (F.col("held") > 1)
-    )
-    kept = stored(kept.select("region", "shingle", "doc_id"), "rarest-shingles")
-    first = kept.groupBy("region", "shingle").agg(F.min("doc_id").alias("dst"))
-    edges = kept.join(first.hint("merge"), ["region", "shingle"]).where(F.col("doc_id") != F.col("dst"))
+    sets = stored(large.hint("merge").join(texts, "doc_id").mapInArrow(
+        _packed_sets(n), "region long, doc_id long, shingles binary"
+    ), "shingles-of-large-regions")
+    held = sets.mapInArrow(_count_holders, "shingle long, held long").groupBy("shingle").agg(F.sum("held").alias("held"))
+    common = bitmap(held.where(F.col("held") > max(2, part_rows // 20)).select("shingle"))
+    picked = sets.mapInArrow(_rarest_shingles(common, percent), "region long, doc_id long, shingle long")
+    first = picked.groupBy("region", "shingle").agg(F.min("doc_id").alias("dst"), F.count(F.lit(1)).alias("n"))
+    edges = picked.join(first.where("n > 1").hint("merge"), ["region", "shingle"]).where(F.col("doc_id") != F.col("dst"))
     finer = connected_components(edges.select(F.col("doc_id").alias("src"), "dst").distinct())
     return members.join(large.select("region").distinct(), "region", "left_anti").unionByName(
         finer.select(F.col("component").alias("region"), F.col("node").alias("doc_id"))

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from xxhash import xxh3_64_intdigest
 
+from newssignal.llm.bitmaps import bitmap, marked
 from newssignal.llm.tables import read_table, slices
 from newssignal.llm.word_hashes import hash_words, mix
 from newssignal.session import stored
@@ -45,7 +46,6 @@ MIN_SCORE = 0.9
 MIN_SEEDS = 3
 MIN_SHARE = 0.2
 MIN_LENGTH = 5
-BITMAP = 1 << 22
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -160,37 +160,12 @@ def _filler(text: str, start: int, end: int, seeds: dict[int, int]) -> tuple[int
     return start, start + len(bare)
 
 
-def _marks(hashes: np.ndarray) -> np.ndarray:
-    marks = np.zeros(BITMAP, bool)
-    marks[hashes.view(np.uint64) % np.uint64(BITMAP)] = True
-    return marks
-
-
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """Marks of a column of hashes, put together in the tasks; its size doesn't depend on their number."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(BITMAP, bool)
-        for batch in batches:
-            marks |= _marks(batch[0].to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(marks).tobytes()], pa.binary())], ["marks"])
-
-    marks = np.zeros(BITMAP, bool)
-    for row in hashes.coalesce(8).mapInArrow(mark, "marks binary").toLocalIterator():
-        marks |= np.unpackbits(np.frombuffer(row["marks"], np.uint8)).astype(bool)
-    return marks
-
-
-def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return marks[hashes.view(np.uint64) % np.uint64(BITMAP)]
-
-
 def _count_cues(marks: np.ndarray):
     """How often each marked cue stands before a word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            seen = [c[_marked(marks, c) & (c != 0)] for t in batch["text"].to_pylist() if t for c in _cues(_hashed_words(t))]
+            seen = [c[marked(marks, c) & (c != 0)] for t in batch["text"].to_pylist() if t for c in _cues(_hashed_words(t))]
             cues, times = np.unique(np.concatenate([np.zeros(0, np.int64), *seen]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cues), pa.array(times)], ["cue", "times"])
 
@@ -208,9 +183,9 @@ def _read_slots(cue_marks: np.ndarray | None, word_marks: np.ndarray | None):
                 cues = _cues(words)
                 hits = np.zeros(len(words), bool)
                 if text and cue_marks is not None:
-                    hits |= _marked(cue_marks, cues[0]) | _marked(cue_marks, cues[1])
+                    hits |= marked(cue_marks, cues[0]) | marked(cue_marks, cues[1])
                 if text and word_marks is not None:
-                    hits |= _marked(word_marks, _hashed_bare_words(text))
+                    hits |= marked(word_marks, _hashed_bare_words(text))
                 if not hits.any():
                     continue
                 seeds = {start: end for _, start, end in base_spans(text)}
@@ -238,7 +213,7 @@ def reliable_patterns(texts: DataFrame, known: DataFrame) -> DataFrame:
     ).where(F.col("seeds") >= MIN_SEEDS), "backed-patterns")
     if backed.isEmpty():
         return backed.select("kind", "cue")
-    times = texts.mapInArrow(_count_cues(_bitmap(backed.select("cue"))), "cue long, times long")
+    times = texts.mapInArrow(_count_cues(bitmap(backed.select("cue"))), "cue long, times long")
     times = times.groupBy("cue").agg(F.sum("times").alias("times"))
     return stored(
         backed.join(times, "cue").where(F.col("filled") >= MIN_SHARE * F.col("times")).select("kind", "cue"), "patterns"
@@ -279,7 +254,7 @@ def learn_from_context(texts: DataFrame, seeds: DataFrame, rounds: int = ROUNDS)
         patterns = reliable_patterns(texts, known)
         if patterns.isEmpty():
             break
-        slots = stored(texts.mapInArrow(_read_slots(_bitmap(patterns.select("cue")), None), _SLOTS), "slots")
+        slots = stored(texts.mapInArrow(_read_slots(bitmap(patterns.select("cue")), None), _SLOTS), "slots")
         identified = known.select("kind", "instance").distinct().withColumn("known", F.lit(True))
         links = slots.join(patterns, "cue").select("kind", "cue", "instance").distinct().join(
             identified, ["kind", "instance"], "left"
@@ -292,7 +267,7 @@ def learn_from_context(texts: DataFrame, seeds: DataFrame, rounds: int = ROUNDS)
             break
         # the words that the new identifiers begin with tell where else they occur
         first = slots.join(fresh, "instance").select("first").distinct()
-        again = texts.mapInArrow(_read_slots(None, _bitmap(first)), _SLOTS)
+        again = texts.mapInArrow(_read_slots(None, bitmap(first)), _SLOTS)
         everywhere = stored(again.join(fresh, "instance"), "occurrences")
         known = known.unionByName(everywhere.where("cue <> 0").select("kind", "cue", "instance"))
         spans = everywhere.select("row", "kind", "start", "end").distinct()

@@ -223,11 +223,11 @@ class _Groups:
         return self.edges
 
 
-def _link_part(n: int, percent: int):
+def _link_part(percent: int):
     def link(table: pa.Table) -> pa.Table:
-        rows = table.select(["doc_id", "text"]).to_pandas().drop_duplicates("doc_id").sort_values("doc_id")
+        rows = table.select(["doc_id", "shingles"]).to_pandas().drop_duplicates("doc_id").sort_values("doc_id")
         ids = rows["doc_id"].to_numpy()
-        edges = _Groups([shingle_hashes(t, n) for t in rows["text"]], percent).link()
+        edges = _Groups([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent).link()
         ends = np.array(edges, np.int64).reshape(-1, 2)
         return pa.table({"src": pa.array(ids[ends[:, 0]], pa.int64()), "dst": pa.array(ids[ends[:, 1]], pa.int64())})
 
@@ -269,8 +269,8 @@ def _rarest_shingles(common: np.ndarray, percent: int):
     return pick
 
 
-def _divided(members: DataFrame, texts: DataFrame, n: int, percent: int, part_rows: int) -> DataFrame:
-    """``members`` with regions too large for a task divided further where no link can cross.
+def _divided(members: DataFrame, percent: int, part_rows: int) -> DataFrame:
+    """``members`` (region, doc_id, shingles) with regions too large for a task divided further where no link can cross.
 
     Documents that only share a passage or a template fall into one region, though few of them
     are linked. Put every set into one order, n-grams that many documents hold last. Two linked
@@ -278,25 +278,25 @@ def _divided(members: DataFrame, texts: DataFrame, n: int, percent: int, part_ro
     So only documents that share one of these stay connected.
     """
     sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-    large = stored(members.join(sizes.where(F.col("n") > part_rows), "region").select("region", "doc_id"), "large-regions")
+    large = stored(sizes.where(F.col("n") > part_rows).select("region"), "large-regions")
     if large.isEmpty():
         return members
-    sets = stored(large.hint("merge").join(texts, "doc_id").mapInArrow(
-        _packed_sets(n), "region long, doc_id long, shingles binary"
-    ), "shingles-of-large-regions")
+    sets = members.join(large, "region")
     held = sets.mapInArrow(_count_holders, "shingle long, held long").groupBy("shingle").agg(F.sum("held").alias("held"))
     common = bitmap(held.where(F.col("held") > max(2, part_rows // 20)).select("shingle"))
     picked = sets.mapInArrow(_rarest_shingles(common, percent), "region long, doc_id long, shingle long")
     first = picked.groupBy("region", "shingle").agg(F.min("doc_id").alias("dst"), F.count(F.lit(1)).alias("n"))
     edges = picked.join(first.where("n > 1").hint("merge"), ["region", "shingle"]).where(F.col("doc_id") != F.col("dst"))
     finer = connected_components(edges.select(F.col("doc_id").alias("src"), "dst").distinct())
-    return members.join(large.select("region").distinct(), "region", "left_anti").unionByName(
+    placed = members.select("region", "doc_id").join(large, "region", "left_anti").unionByName(
         finer.select(F.col("component").alias("region"), F.col("node").alias("doc_id"))
     )
+    return placed.join(members.select("doc_id", "shingles").hint("merge"), "doc_id")
 
 
-def _link_regions(members: DataFrame, texts: DataFrame, n: int, percent: int, part_rows: int) -> DataFrame:
-    """Links (src, dst) within regions; ``members`` holds region and doc_id of different documents."""
+def _link_regions(members: DataFrame, percent: int, part_rows: int) -> DataFrame:
+    """Links (src, dst) within regions; ``members`` holds region, doc_id and packed n-grams of different documents."""
+    sets = members.select("doc_id", "shingles")
     sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("pivot"))
     sized = members.join(sizes.where(F.col("n") > 1), "region").withColumn(
         "parts", F.ceil(F.col("n") / part_rows).cast("int")
@@ -308,8 +308,8 @@ def _link_regions(members: DataFrame, texts: DataFrame, n: int, percent: int, pa
 
     def links(rows: DataFrame, *key: str) -> DataFrame:
         # a merge join at every size: a broadcast of few members would only suit small inputs
-        return rows.hint("merge").join(texts, "doc_id").groupBy("region", *key).applyInArrow(
-            _link_part(n, percent), "src long, dst long"
+        return rows.hint("merge").join(sets, "doc_id").groupBy("region", *key).applyInArrow(
+            _link_part(percent), "src long, dst long"
         )
 
     found = stored(links(placed.withColumn("part", F.explode("part")), "part"), "links")
@@ -362,8 +362,12 @@ def near_duplicate_groups(docs: DataFrame, n: int = WORDS, percent: int = PERCEN
     members = regions.join(twins, F.col("node") == F.col("doc_id")).select(
         F.col("component").alias("region"), F.col("first").alias("doc_id")
     ).distinct()
-    members = _divided(stored(members, "region-members"), texts, n, percent, part_rows)
-    groups = connected_components(_link_regions(members, texts, n, percent, part_rows))
+    # texts are read once more, for the documents that may have a link; from here on their n-grams do
+    sets = members.hint("merge").join(texts, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
+        _packed_sets(n), "region long, doc_id long, shingles binary"
+    )
+    divided = _divided(stored(sets, "region-members"), percent, part_rows)
+    groups = connected_components(_link_regions(stored(divided, "divided-regions"), percent, part_rows))
     return twins.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )

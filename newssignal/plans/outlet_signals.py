@@ -54,18 +54,19 @@ def outlet_price_timing(articles: DataFrame, lexicon: DataFrame, bars_hourly: Da
 def hits_of_shifts(calls: Column, moves: Column) -> Column:
     """Hits of calls as they are, of all shifts together, and the number of shifts with as many.
 
-    A shift moves every call by the same number of days, around the end to the beginning.
+    A call is the number of its day, counted from 1 and negative for a fall: plain numbers, as
+    Python would hold a day's struct in hundreds of bytes. A shift moves every call by the same number of days, around the end to the beginning.
     One convolution counts the hits of all shifts.
     """
 
     @F.pandas_udf("hits long, total long, reached long")
     def count(made: pd.Series, rises: pd.Series) -> pd.DataFrame:
         rows = []
-        for pairs, up in zip(made, rises, strict=True):
+        for signed, up in zip(made, rises, strict=True):
             line = np.zeros(len(up))
-            line[[p["day"] for p in pairs]] = [1 if p["up"] else -1 for p in pairs]
+            line[np.abs(signed) - 1] = np.sign(signed)
             agreement = np.fft.irfft(np.conj(np.fft.rfft(line)) * np.fft.rfft(np.where(up, 1.0, -1.0)), len(up))
-            hits = (len(pairs) + np.rint(agreement).astype(np.int64)) // 2
+            hits = (len(signed) + np.rint(agreement).astype(np.int64)) // 2
             rows.append((hits[0], hits.sum(), (hits >= hits[0]).sum()))
         return pd.DataFrame(rows, columns=["hits", "total", "reached"])
 
@@ -83,7 +84,7 @@ def outlet_shift_test(outlet_days: DataFrame, bars_daily: DataFrame, min_calls:
     lines = moves.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("date", "lead_up_down"))).alias("line"))
     lines = stored(lines.select("symbol", F.col("line.date").alias("dates"), F.col("line.lead_up_down").alias("moves")), "price-lines")
     days = lines.select("symbol", F.posexplode("dates").alias("day", "date"))
-    call = F.struct("day", (F.col("daily_sentiment") > 0).alias("up"))
+    call = F.when(F.col("daily_sentiment") > 0, F.col("day") + 1).otherwise(-1 - F.col("day"))
     calls = outlet_days.join(days, "date").groupBy("symbol", "domain").agg(F.collect_list(call).alias("made"))
     tested = calls.where(F.size("made") >= min_calls).join(lines.select("symbol", "moves"), "symbol").select(
         "symbol", "domain", F.size("made").cast("long").alias("calls"), F.size("moves").alias("shifts"),

@@ -12,6 +12,7 @@ import pytest
 from newssignal.operators.asof import with_last_event
 from newssignal.operators.factors import main_directions, row_factors
 from newssignal.plans import daily, outlet_signals, prices, signals
+from tests import builders
 
 START = dt.datetime(2023, 1, 1)
 
@@ -128,3 +129,10 @@ def test_factors_hold_most_of_the_tone(spark, data_root, folder):
     unit = found.to_numpy() / sizes
     assert np.allclose(unit.T @ unit, np.eye(5), atol=1e-4)
     assert ((unit.T @ matrix.to_numpy()) ** 2).sum() > 0.999 * (sizes**2).sum()
+
+
+def test_calls_of_shifts_are_plain_day_numbers(spark):
+    rows = spark.createDataFrame([([1, -2, 4], [True, False, False, True])], "made array<int>, moves array<boolean>")
+    counted = rows.select(outlet_signals.hits_of_shifts("made", "moves").alias("h")).first().h
+    # shifted by 0 to 3 days, the calls hit 3, 2, 0 and 1 times
+    assert tuple(counted) == (3, 6, 1)

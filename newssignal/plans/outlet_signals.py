@@ -21,11 +21,16 @@ def outlet_price_timing(articles: DataFrame, lexicon: DataFrame, bars_hourly: Da
 
     Returns count against the headline's tone. A price is the close of the last bar that has
     ended. It depends on asset and time only, so it is looked up once for each time at which
-    any headline appeared, however many outlets carried one then.
+    any headline appeared, however many outlets carried one then. Bars of whole hours leave two
+    such times an hour: the full hour, at which a bar ends, and one for the rest.
     """
     day = F.expr("INTERVAL 24 HOURS")
     scored = scored_prepared(articles, lexicon, BUCKET_COLUMNS).where(F.col("sentiment") != 0)
-    headlines = stored(scored.groupBy("domain", F.col("seen_ts").alias("seen")).agg(
+    seen = F.col("seen_ts")
+    if bars_hourly.where(F.col("open_time") != F.date_trunc("hour", "open_time")).isEmpty():
+        hour = F.date_trunc("hour", seen)
+        seen = F.when(seen == hour, hour).otherwise(hour + F.expr("INTERVAL 1 SECOND"))
+    headlines = stored(scored.groupBy("domain", seen.alias("seen")).agg(
         F.count(F.lit(1)).alias("headlines"), F.sum(F.signum("sentiment")).alias("signs")
     ), "toned-headlines")
     ended = F.col("open_time") + F.expr("INTERVAL 1 HOUR")

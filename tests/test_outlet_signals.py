@@ -136,3 +136,21 @@ def test_calls_of_shifts_are_plain_day_numbers(spark):
     counted = rows.select(outlet_signals.hits_of_shifts("made", "moves").alias("h")).first().h
     # shifted by 0 to 3 days, the calls hit 3, 2, 0 and 1 times
     assert tuple(counted) == (3, 6, 1)
+
+
+def test_headlines_of_an_hour_share_a_price_lookup_except_at_the_full_hour(spark):
+    def minute(text: str) -> dt.datetime:
+        return dt.datetime.fromisoformat(f"2023-01-{text}:00+00:00")
+
+    # made-up bars: the price rises at 12:00 each day, when the bar of 11:00 ends, and the last bar ends at 12:00
+    bars = spark.createDataFrame(
+        [("S", minute(f"{day:02d}T11:00"), 1.0, float(2**day), 1) for day in range(1, 5)],
+        "symbol string, open_time timestamp, open double, close double, volume long",
+    )
+    lexicon = builders.lexicon(spark, {"good": 2.0})
+    articles = builders.articles(spark, [
+        {"title": f"good {i}", "domain": f"{i}.test", "language": "English", "seendate": f"202301{seen}Z"}
+        for i, seen in enumerate(["03T115959", "03T120000", "03T120001", "02T115959", "02T120000"])
+    ])
+    found = {r.domain: (r.before_return, r.after_return) for r in outlet_signals.outlet_price_timing(articles, lexicon, bars).collect()}
+    assert found == {"0.test": (1.0, 1.0), "1.test": (1.0, 1.0), "4.test": (1.0, 1.0)}

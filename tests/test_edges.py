@@ -11,7 +11,7 @@ from newssignal.functions.numeric import accuracy
 from newssignal.operators import articles as A
 from newssignal.operators.outlets import bucket_sentiment, top_outlets
 from newssignal.operators.prices import intraday_snapshot, price_features
-from newssignal.operators.sentiment import headline_base_sentiment, headline_sentiment
+from newssignal.operators.sentiment import headline_base_sentiment, headline_sentiment, rule_scores
 from newssignal.sources import responses as R
 from newssignal.sources import writers
 from newssignal.sources.tables import RESPONSES_SCHEMA
@@ -193,3 +193,16 @@ def test_dedup_with_fewer_columns_keeps_the_same_winner(spark, data_root):
         want = sorted(whole.select(*cols).collect(), key=str)
         got = sorted(A.title_dedup(arts, columns=cols).collect(), key=str)
         assert got == want, cols
+
+
+def test_tokens_without_valence_or_kind_are_dropped_before_the_sort(spark, capsys):
+    titles = B.articles(spark, [{"title": "not so very good"}, {"title": "plain words only"}, {"title": None}])
+    scores = rule_scores(titles, B.lexicon(spark, {"good": 2.0}), B.modifiers(spark, {"not": "negator", "very": "booster"}))
+    scores.explain()
+    plan = capsys.readouterr().out
+    # the plan lists the last step first
+    assert plan.index("Window") < plan.index("isnotnull(valence")
+    found = {r.title: r.sentiment for r in scores.collect()}
+    value = (2.0 + 0.293) * -0.74
+    assert float(found["not so very good"]) == round(value / (value**2 + 15) ** 0.5, 4)
+    assert found["plain words only"] == 0 and found[None] is None

@@ -22,9 +22,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newssignal.llm import cover_tree
@@ -36,12 +35,13 @@ NEGATIVES = 3
 # A negative's score lies between these percentages of the positive's.
 LOWEST, HIGHEST = 50, 95
 TILE_ROWS = 4096
-BLOCK_ROWS = 512
+BLOCK_ROWS = 4096
 
 _ROWS = "vec_id long, label long, dim int, entries binary"
 _TILES = (
     "tile long, dim int, ids binary, labels binary, vectors binary, radius binary, first binary, last binary"
 )
+_FOUND = ["anchor_id", "positive_id", "positive_score", "vec_id", "score"]
 
 
 def _whole_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,44 +79,52 @@ def _plant(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def _search(same_label: bool, k: int):
-    """Anchors of a block against one tile; the block's anchors carry one window for each ``wanted`` entry."""
-
-    def look(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in pairs:
-            for row in frame.itertuples(index=False):
-                ids, labels = np.frombuffer(row.ids, np.int64), np.frombuffer(row.labels, np.int64)
-                vectors = np.frombuffer(row.vectors).reshape(-1, row.dim)
-                tree = cover_tree.CoverTree(
-                    np.arange(len(ids)), np.frombuffer(row.radius), np.frombuffer(row.first, np.int64),
-                    np.frombuffer(row.last, np.int64),
+    """A block of anchors against one tile; each anchor carries one window for each ``wanted`` entry."""
+
+    def look(anchors: pa.Table, tiles: pa.Table) -> pa.Table:
+        out = []
+        for tile in tiles.to_pylist() if anchors.num_rows else []:
+            ids, labels = np.frombuffer(tile["ids"], np.int64), np.frombuffer(tile["labels"], np.int64)
+            vectors = np.frombuffer(tile["vectors"]).reshape(-1, tile["dim"])
+            tree = cover_tree.CoverTree(
+                np.arange(len(ids)), np.frombuffer(tile["radius"]), np.frombuffer(tile["first"], np.int64),
+                np.frombuffer(tile["last"], np.int64),
+            )
+            for anchor in anchors.to_pylist():
+                windows = np.array([(w["lowest"], w["highest"]) for w in anchor["wanted"]], np.int64)
+                allowed = (labels == anchor["label"]) == same_label
+                found = cover_tree.search(
+                    tree, vectors, ids, allowed & (ids != anchor["vec_id"]), np.frombuffer(anchor["entries"]), windows, k,
                 )
-                out = []
-                for anchor in row.anchors:
-                    windows = np.array([(w["lowest"], w["highest"]) for w in anchor["wanted"]], np.int64)
-                    allowed = (labels == anchor["label"]) == same_label
-                    found = cover_tree.search(
-                        tree, vectors, ids, allowed & (ids != anchor["vec_id"]), np.frombuffer(anchor["entries"]), windows, k,
-                    )
-                    for w, hits in zip(anchor["wanted"], found, strict=True):
-                        out += [(anchor["vec_id"], w["positive_id"], w["score"], i, -s) for s, i in hits]
-                yield pd.DataFrame(out, columns=["anchor_id", "positive_id", "positive_score", "vec_id", "score"]).astype("int64")
+                for w, hits in zip(anchor["wanted"], found, strict=True):
+                    out += [(anchor["vec_id"], w["positive_id"], w["score"], i, -s) for s, i in hits]
+        columns = np.array(out, np.int64).reshape(-1, len(_FOUND)).T
+        return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(_FOUND, columns, strict=True)})
 
     return look
 
 
 def _visit(anchors: DataFrame, blocks: int, tiles: DataFrame, n_tiles: int, same_label: bool, k: int) -> DataFrame:
-    """The best ``k`` vectors of each anchor and window, ranked; ``anchors`` hold ``wanted``, their windows."""
-    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block")
-    packed = anchors.groupBy("dim", block).agg(F.collect_list(F.struct("vec_id", "label", "entries", "wanted")).alias("anchors"))
-    routed = packed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)).cast("array<long>")))
-    met = routed.join(tiles, ["dim", "tile"]).repartition("block", "tile")
-    found = met.mapInPandas(
-        _search(same_label, k), "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
+    """The best ``k`` vectors of each anchor and window, ranked; ``anchors`` hold ``wanted``, their windows.
+
+    Anchors and tiles are cogrouped, not joined. Spark would judge a join by the size of the anchors
+    before each of them is repeated for every tile, and broadcast all the copies.
+    """
+    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks).cast("long"))
+    asked = anchors.withColumn("block", block).withColumn("tile", _each_of(n_tiles))
+    hosts = tiles.withColumn("block", _each_of(blocks))
+    key = ["dim", "tile", "block"]
+    found = asked.groupBy(*key).cogroup(hosts.groupBy(*key)).applyInArrow(
+        _search(same_label, k), ", ".join(f"{name} long" for name in _FOUND)
     )
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>"))
+
+
 def hard_negatives(
     vectors: DataFrame, anchors: DataFrame, positives: int = POSITIVES, negatives: int = NEGATIVES,
     lowest: int = LOWEST, highest: int = HIGHEST, tile_rows: int = TILE_ROWS,

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from newssignal.llm import cover_tree
+from newssignal.llm import hard_negatives as operator
 from newssignal.llm.hard_negatives import hard_negatives
 
 ROWS = "score string, vec_id long, label int, vector array<double>, rank int"
@@ -92,3 +93,13 @@ def test_hard_negatives_equal_those_of_a_full_search(spark, tile_rows):
 def test_no_vectors_have_no_hard_negatives(spark):
     table = spark.createDataFrame([], ROWS)
     assert hard_negatives(table, table.select("vec_id")).collect() == []
+
+
+def test_anchors_repeated_for_every_tile_are_not_broadcast(spark, capsys):
+    anchors = spark.createDataFrame(
+        [], "vec_id long, label long, dim int, entries binary,"
+            " wanted array<struct<lowest: long, highest: long, positive_id: long, score: long>>",
+    )
+    tiles = spark.createDataFrame([], operator._TILES)
+    operator._visit(anchors, 2, tiles, 1000, True, 5).explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newssignal.operators import articles as A
 from newssignal.operators import graph
 from newssignal.operators.graph import connected_components
-from newssignal.operators.similarity import jaccard_pairs
+from newssignal.operators.similarity import jaccard_pairs, similar_links
 from newssignal.plans.clusters import (
     SYNDICATION_PAIR_COUNTS_SQL, near_duplicate_titles, run_syndication_pair_counts, story_clusters, syndication_clusters,
 )
@@ -111,6 +111,23 @@ def test_similar_sets_of_all_sizes_are_found(spark):
         assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_links_of_similar_sets_connect_all_pairs_without_listing_them(spark):
+    rng = random.Random(5)
+    words = {i: frozenset(f"w{x}" for x in rng.sample(range(16), rng.randint(3, 16))) for i in range(300)}
+    # a template: 60 headlines that differ in one word, thus 1770 pairs
+    words |= {1000 + i: frozenset([*(f"t{x}" for x in range(9)), f"u{i}"]) for i in range(60)}
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in words.items()], "key long, words array<string>")
+    for threshold, num, den in ((0.8, 4, 5), (0.6, 3, 5)):
+        pairs = [
+            (a, b) for a, b in itertools.combinations(words, 2)
+            if len(words[a] & words[b]) * den >= len(words[a] | words[b]) * num
+        ]
+        links = [(r.src, r.dst) for r in similar_links(table, threshold).collect()]
+        nodes = {x for p in pairs for x in p}
+        assert components(nodes, links) == components(nodes, pairs)
+        assert sum(a >= 1000 for a, _ in links) < 120
+
+
 def test_story_clusters(spark, data_root):
     arts = Tables(spark, f"{data_root}/sf0.001").articles
     rows = {r.norm_title: r for r in normalized_title_dedup(arts).collect()}

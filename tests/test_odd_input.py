@@ -93,6 +93,12 @@ def test_rule_impact_of_an_outlet_without_titles_is_null(spark):
     assert reports.headline_rule_impact(scored, lexicon, modifiers).first()["sign_change_share"] is None
 
 
+def test_rule_impact_shuffles_headlines_once(spark, sf_small):
+    plan = reports.run_headline_rule_impact(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(title") == 1
+    assert "SortMergeJoin" not in plan
+
+
 def test_article_stream_prefers_the_earlier_fetch_whatever_the_order_of_files(spark, tmp_path):
     early, late = (dt.datetime(2024, 1, day, tzinfo=UTC) for day in (1, 2))
     folder, root = f"{tmp_path}/articles.parquet", fresh_folder(spark, "late-copies")

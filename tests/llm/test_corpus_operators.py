@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -120,6 +121,34 @@ def test_linked_sets_share_enough_range_names():
     assert linked > 100
 
 
+def test_range_names_travel_packed():
+    rng = random.Random(4)
+    texts = [text_of(rng, 200, 10**6) for _ in range(2000)]
+    names = sum(len(xs) for t in texts for _, xs in jaccard_join.range_names(jaccard_join.shingle_hashes(t, 5), 80))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    size = sum(len(value or b"") for rows in jaccard_join._name_sets(5, 80)(iter([batch])) for c in ("names", "owners")
+               for value in rows[c].to_pylist())
+    assert names > 100_000 and size == 11 * names
+
+
+def test_groups_of_one_part_equal_those_of_all_pairs():
+    rng = np.random.default_rng(3)
+    base = [rng.choice(400, 30, replace=False) for _ in range(3)]
+    sets = [
+        np.unique(np.concatenate((base[i % 3][rng.integers(0, 16):], rng.integers(0, 400, rng.integers(0, 16))))) for i in range(150)
+    ]
+    group = np.arange(len(sets))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        common = len(np.intersect1d(sets[a], sets[b]))
+        if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+            group[group == max(group[a], group[b])] = min(group[a], group[b])
+    got = np.arange(len(sets))
+    for a, b in jaccard_join._Groups(sets, 80).link():
+        got[got == max(got[a], got[b])] = min(got[a], got[b])
+    assert got.tolist() == group.tolist()
+    assert jaccard_join._FAR_PIVOTS < len(set(group.tolist())) < len(sets)
+
+
 def test_sentencepiece_ids_equal_the_library_and_spans_cover_the_text(docs, by_id):
     model = sentencepiece_codec.tokenizer_file(sentencepiece_codec.MODEL_FILE)
     library = sentencepiece.SentencePieceProcessor(model_proto=model)

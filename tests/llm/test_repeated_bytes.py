@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from newssignal.llm import repeated_bytes
 from newssignal.llm.repeated_bytes import drop_repeated_strings
 from newssignal.llm.suffix_sort import common_prefix, deep_shallow_order, longest_shared
 
@@ -83,3 +86,16 @@ def test_repeated_strings_go_to_the_byte(spark, crowd, piece):
 
 def test_no_documents_stay_none(spark):
     assert drop_repeated_strings(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_hashing_many_texts_takes_little_memory():
+    rng = random.Random(6)
+    docs = [{"doc_id": i, "text": rng.randbytes(2000)} for i in range(2500)]
+    kind = pa.struct([("doc_id", pa.int64()), ("text", pa.binary())])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(docs)), pa.int64()), pa.array(docs, kind)], ["row", "doc"])
+    find = repeated_bytes._window_runs(repeated_bytes.LENGTH, repeated_bytes.GRAM, repeated_bytes.PIECE_BYTES)
+    tracemalloc.start()
+    runs = sum(rows.num_rows for rows in find(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert runs >= len(docs) and peak < 80 << 20

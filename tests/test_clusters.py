@@ -5,12 +5,13 @@ from __future__ import annotations
 import itertools
 import random
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from newssignal.operators import articles as A
-from newssignal.operators import graph
+from newssignal.operators import graph, similarity
 from newssignal.operators.graph import connected_components
 from newssignal.operators.similarity import jaccard_pairs, similar_links
 from newssignal.plans.clusters import (
@@ -111,6 +112,27 @@ def test_similar_sets_of_all_sizes_are_found(spark):
         assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_headlines_of_one_template_meet_only_where_similar(spark):
+    # 200 headlines share their rarest words, but only those of one ending are similar
+    words = [[f"t{x}" for x in range(6)] + [f"{c}{i % 100}" for c in "abc"] + [f"u{i}"] for i in range(200)]
+    sets = spark.createDataFrame([(i, w, len(w)) for i, w in enumerate(words)], "id long, words array<string>, n int")
+    pairs = similarity._same_rests(sets, Fraction(4, 5)).distinct().collect()
+    assert {tuple(p) for p in pairs} == {(i, i + 100) for i in range(100)}
+
+
+def test_long_sets_are_compared_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SLICE_SETS", 20)
+    rng = random.Random(4)
+    words = {f"k{i:02d}": frozenset(f"w{x}" for x in rng.sample(range(60), rng.randint(34, 52))) for i in range(90)}
+    table = spark.createDataFrame([(k, sorted(s)) for k, s in words.items()], "key string, words array<string>")
+    want = {
+        (a, b): len(words[a] & words[b]) / len(words[a] | words[b]) for a, b in itertools.combinations(sorted(words), 2)
+        if len(words[a] & words[b]) * 5 >= len(words[a] | words[b]) * 4
+    }
+    got = jaccard_pairs(table, 0.8).collect()
+    assert len(got) == len(want) and {(r.key_a, r.key_b): r.jaccard for r in got} == want
+
+
 def test_links_of_similar_sets_connect_all_pairs_without_listing_them(spark):
     rng = random.Random(5)
     words = {i: frozenset(f"w{x}" for x in rng.sample(range(16), rng.randint(3, 16))) for i in range(300)}
